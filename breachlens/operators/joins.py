@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only when its size is checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table (profile catalogue, model registry) is broadcast.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a lookup table, broadcasting it only after counting it.
+
+    A lookup table over ``max_rows`` takes a shuffle join instead, where
+    adaptive execution still broadcasts it if its shuffled size turns out small.
+    """
+    if lookup.count() <= max_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    return big.join(lookup, on, how)
