@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlens.functions.numeric import loss_per_user_usd
+from breachlens.operators.cleaning import with_cleaned
 
 LOSS = "financial_loss_million"
 HOURS = "resolution_time_hours"
@@ -131,3 +132,94 @@ def resolution_histogram(cleaned: DataFrame, width_hours: float = 12.0) -> DataF
     bin_start = (F.floor(F.col(HOURS) / width_hours) * width_hours).cast("double")
     return (cleaned.where(F.col(HOURS).isNotNull()).withColumn("bin_start", bin_start)
             .groupBy("attack_type", "bin_start").agg(F.count(F.lit(1)).alias("incident_count")))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
+
+YEARLY_ATTACK_CUBE_SQL = with_cleaned("""
+SELECT year, attack_type, count(*) AS incident_count, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+FROM cleaned GROUP BY CUBE (year, attack_type)
+""")
+
+INDUSTRY_LOSS_ROLLUP_SQL = with_cleaned("""
+SELECT target_industry, attack_source, count(*) AS incident_count,
+  coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss, avg(resolution_time_hours) AS average_resolution_time
+FROM cleaned GROUP BY ROLLUP (target_industry, attack_source)
+""")
+
+COUNTRY_LOSS_RANK_BY_YEAR_SQL = with_cleaned("""
+SELECT * FROM (
+  SELECT year, country, total_financial_loss,
+    CAST(rank() OVER (PARTITION BY year ORDER BY total_financial_loss DESC) AS INTEGER) AS loss_rank
+  FROM (SELECT year, country, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+        FROM cleaned GROUP BY year, country))
+WHERE loss_rank <= 5
+""")
+
+TOP_COSTLY_INCIDENTS_SQL = with_cleaned("""
+SELECT CAST(row_number() OVER (ORDER BY financial_loss_million DESC, incident_id) AS INTEGER) AS position,
+  incident_id, country, year, attack_type, target_industry, financial_loss_million, affected_users
+FROM cleaned ORDER BY financial_loss_million DESC, incident_id LIMIT 100
+""")
+
+LOSS_PER_USER_BY_INDUSTRY_SQL = with_cleaned("""
+SELECT target_industry, count(*) AS incident_count, count(*) FILTER (WHERE affected_users = 0) AS zero_user_count,
+  avg(lpu) AS mean_loss_per_user_usd, max(lpu) AS max_loss_per_user_usd
+FROM (SELECT *, CASE WHEN affected_users > 0 THEN financial_loss_million * 1000000.0 / affected_users ELSE 0.0 END AS lpu
+      FROM cleaned)
+GROUP BY target_industry
+""")
+
+RESOLUTION_BY_DEFENSE_SQL = with_cleaned("""
+SELECT defense_mechanism, attack_type, count(*) AS incident_count, count(resolution_time_hours) AS labelled_count,
+  avg(resolution_time_hours) AS average_resolution_time, max(resolution_time_hours) AS max_resolution_time
+FROM cleaned GROUP BY defense_mechanism, attack_type
+""")
+
+YOY_LOSS_CHANGE_SQL = with_cleaned(""", t AS (SELECT attack_type, year, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+           FROM cleaned GROUP BY attack_type, year)
+SELECT t.attack_type, t.year, t.total_financial_loss, p.total_financial_loss AS previous_year_loss,
+  CASE WHEN p.total_financial_loss <> 0 THEN t.total_financial_loss / p.total_financial_loss - 1 END AS change_ratio
+FROM t LEFT JOIN t p ON p.attack_type = t.attack_type AND p.year = t.year - 1
+""")
+
+CUMULATIVE_LOSS_BY_YEAR_SQL = with_cleaned("""
+SELECT year, total_financial_loss, sum(total_financial_loss) OVER (ORDER BY year) AS cumulative_financial_loss,
+  CAST(sum(n) OVER (ORDER BY year) AS BIGINT) AS cumulative_incidents
+FROM (SELECT year, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss, count(*) AS n
+      FROM cleaned GROUP BY year)
+ORDER BY year
+""")
+
+MEDIAN_RESOLUTION_BY_ATTACK_SQL = with_cleaned("""
+SELECT attack_type, count(*) AS labelled_count, quantile_cont(resolution_time_hours, 0.25) AS p25_hours,
+  quantile_cont(resolution_time_hours, 0.5) AS median_hours, quantile_cont(resolution_time_hours, 0.75) AS p75_hours
+FROM cleaned WHERE resolution_time_hours IS NOT NULL GROUP BY attack_type
+""")
+
+LOSS_SHARE_BY_SOURCE_SQL = with_cleaned("""
+SELECT attack_source, total_financial_loss,
+  CASE WHEN sum(total_financial_loss) OVER () <> 0 THEN total_financial_loss / sum(total_financial_loss) OVER () END
+    AS loss_share,
+  n / sum(n) OVER () AS incident_share
+FROM (SELECT attack_source, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss, count(*) AS n
+      FROM cleaned GROUP BY attack_source)
+""")
+
+INCIDENTS_BY_COUNTRY_YEAR_SQL = with_cleaned("""
+SELECT country, year, count(*) AS incident_count, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss,
+  CAST(sum(CAST(affected_users AS HUGEINT)) AS DECIMAL(38, 0)) AS total_affected_users
+FROM cleaned GROUP BY country, year
+""")
+
+AFFECTED_USERS_HISTOGRAM_SQL = with_cleaned("""
+SELECT bucket, count(*) AS incident_count, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+FROM (SELECT *, CASE WHEN affected_users = 0 THEN -1 ELSE length(CAST(affected_users AS VARCHAR)) - 1 END AS bucket
+      FROM cleaned)
+GROUP BY bucket
+""")
+
+RESOLUTION_HISTOGRAM_SQL = with_cleaned("""
+SELECT attack_type, 12.0 * floor(resolution_time_hours / 12.0) AS bin_start, count(*) AS incident_count
+FROM cleaned WHERE resolution_time_hours IS NOT NULL GROUP BY ALL
+""")

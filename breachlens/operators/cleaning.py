@@ -164,3 +164,82 @@ def category_variant_report(incidents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("variant_count"), F.sum("rows").alias("row_count"))
         .where(F.col("variant_count") > 1)
         .select("field", "canonical_key", "variant_count", "row_count"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
+
+def _duckdb_whitespace() -> str:
+    from breachlens.functions.text import WHITESPACE_CODE_POINTS
+    return "(" + " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS) + ")"
+
+
+WHITESPACE_SQL = _duckdb_whitespace()
+
+_NORMALISED = ",\n    ".join(
+    [f"nfc_normalize(trim({c}, {WHITESPACE_SQL})) AS {c}" if c in CATEGORY_FIELDS else c for c in VERSION_FIELDS[:-1]]
+    + ["CASE WHEN isfinite(resolution_time_hours) AND resolution_time_hours >= 0 THEN resolution_time_hours END"
+       " AS resolution_time_hours"])
+
+# Latest distinct versions per incident, normalised, with the failed fields.
+CLASSIFIED_INCIDENTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, max(reported_at) OVER (PARTITION BY incident_id) AS latest_at FROM incidents
+), latest AS (
+  SELECT DISTINCT {", ".join(INCIDENT_COLUMNS)} FROM ranked WHERE reported_at = latest_at
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY incident_id) AS versions FROM latest
+), normalised AS (
+  SELECT incident_id,
+    {_NORMALISED},
+    reported_at, versions
+  FROM counted
+)
+SELECT * EXCLUDE (versions, fails),
+  CASE WHEN versions > 1 THEN ['conflicting_versions'] ELSE fails END AS reasons
+FROM (
+  SELECT *, list_filter([
+    CASE WHEN country IS NULL OR length(country) = 0 THEN 'country' END,
+    CASE WHEN year IS NULL OR year NOT BETWEEN 2015 AND 2030 THEN 'year' END,
+    CASE WHEN attack_type IS NULL OR length(attack_type) = 0 THEN 'attack_type' END,
+    CASE WHEN target_industry IS NULL OR length(target_industry) = 0 THEN 'target_industry' END,
+    CASE WHEN financial_loss_million IS NULL OR NOT isfinite(financial_loss_million)
+      OR financial_loss_million < 0 THEN 'financial_loss_million' END,
+    CASE WHEN affected_users IS NULL OR affected_users < 0 THEN 'affected_users' END,
+    CASE WHEN attack_source IS NULL OR length(attack_source) = 0 THEN 'attack_source' END,
+    CASE WHEN vulnerability_type IS NULL OR length(vulnerability_type) = 0 THEN 'vulnerability_type' END,
+    CASE WHEN defense_mechanism IS NULL OR length(defense_mechanism) = 0 THEN 'defense_mechanism' END
+  ], lambda x: x IS NOT NULL) AS fails
+  FROM normalised
+)
+"""
+
+CLEAN_INCIDENTS_SQL = f"""
+SELECT {", ".join(CLEAN_COLUMNS)} FROM ({CLASSIFIED_INCIDENTS_SQL}) WHERE len(reasons) = 0
+"""
+
+
+def with_cleaned(select_sql: str) -> str:
+    """Prefix a query over ``cleaned`` with the cleaned-incident CTE."""
+    joiner = "" if select_sql.lstrip().startswith(",") else "\n"
+    return f"WITH cleaned AS ({CLEAN_INCIDENTS_SQL}){joiner}{select_sql}"
+
+
+INCIDENT_QUARANTINE_REPORT_SQL = f"""
+SELECT reason, count(DISTINCT incident_id) AS incident_count
+FROM (SELECT incident_id, unnest(reasons) AS reason FROM ({CLASSIFIED_INCIDENTS_SQL}))
+GROUP BY reason
+"""
+
+DUPLICATE_INCIDENT_REPORT_SQL = f"""
+SELECT incident_id, sum(n)::BIGINT AS row_count, count(*) AS version_count,
+  min(reported_at) AS first_reported_at, max(reported_at) AS last_reported_at
+FROM (SELECT {", ".join(INCIDENT_COLUMNS)}, count(*) AS n FROM incidents GROUP BY ALL)
+GROUP BY incident_id HAVING sum(n) > 1
+"""
+
+LATE_INCIDENT_REPORT_SQL = """
+SELECT year, count(*) AS row_count,
+  count(*) FILTER (WHERE reported_at >= make_timestamptz(year + 2, 1, 1, 0, 0, 0, 'UTC')) AS late_count,
+  max(reported_at) AS max_reported_at
+FROM incidents WHERE year IS NOT NULL GROUP BY year
+"""

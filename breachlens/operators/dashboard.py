@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.numeric import format_grouped, format_plain
-from breachlens.operators.cleaning import unpivot_categories
+from breachlens.operators.cleaning import unpivot_categories, with_cleaned
+from breachlens.operators.profiles import with_clustered
 from breachlens.schemas import CATEGORY_FIELDS
 
 
@@ -64,3 +65,46 @@ def category_domains(cleaned: DataFrame) -> DataFrame:
     """Distinct values of the six category fields, in one scan for all six."""
     return (unpivot_categories(cleaned, CATEGORY_FIELDS).where(F.col("value").isNotNull())
             .distinct().orderBy("field", "value"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
+
+DASHBOARD_KPIS_SQL = with_clustered("""
+SELECT count(*) AS total_incidents, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss,
+  avg(resolution_time_hours) AS average_resolution_time, count(DISTINCT risk_profile_id) AS total_risk_profiles
+FROM clustered
+""")
+
+FORMAT_DASHBOARD_METRICS_SQL = with_clustered("""
+SELECT format('{:,}', count(*)) AS incidents_text,
+  '$' || format('{:,.2f}', coalesce(sum(financial_loss_million), 0.0)) || 'M' AS loss_text,
+  coalesce(format('{:.2f}', avg(resolution_time_hours)), 'nan') || ' Hours' AS hours_text,
+  CAST(count(DISTINCT risk_profile_id) AS VARCHAR) AS profiles_text
+FROM clustered
+""")
+
+YEARLY_LOSS_SQL = with_cleaned("""
+SELECT year, coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+FROM cleaned GROUP BY year ORDER BY year
+""")
+
+YEARLY_INCIDENTS_SQL = with_cleaned("SELECT year, count(*) AS incident_count FROM cleaned GROUP BY year ORDER BY year")
+
+ATTACK_DISTRIBUTION_SQL = with_cleaned("""
+SELECT attack_type, count(*) AS incident_count FROM cleaned GROUP BY attack_type
+ORDER BY incident_count DESC, attack_type
+""")
+
+PROFILE_DISTRIBUTION_SQL = with_clustered("""
+SELECT risk_profile_name, count(*) AS incident_count FROM clustered WHERE risk_profile_name IS NOT NULL
+GROUP BY risk_profile_name ORDER BY incident_count DESC, risk_profile_name
+""")
+
+CATEGORY_DOMAINS_SQL = with_cleaned("""
+SELECT DISTINCT field, value FROM (
+  UNPIVOT (SELECT country, attack_type, target_industry, attack_source, vulnerability_type, defense_mechanism
+           FROM cleaned)
+  ON country, attack_type, target_industry, attack_source, vulnerability_type, defense_mechanism
+  INTO NAME field VALUE value)
+ORDER BY field, value
+""")

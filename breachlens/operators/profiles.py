@@ -114,3 +114,102 @@ def profile_reassignment_report(assignments: DataFrame) -> DataFrame:
     return agg.where(F.col("profile_count") >= 2).select(
         "incident_id", F.col("first.id").cast("int").alias("first_profile_id"),
         (-F.col("last.neg_id")).cast("int").alias("current_profile_id"), "profile_count", "assignment_rows")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
+
+CURRENT_ASSIGNMENTS_SQL = """
+SELECT incident_id, min(risk_profile_id) AS risk_profile_id FROM (
+  SELECT *, max(assigned_at) OVER (PARTITION BY incident_id) AS latest_at FROM profile_assignments)
+WHERE assigned_at = latest_at GROUP BY incident_id
+"""
+
+CLUSTERED_SQL = f"""
+SELECT c.*, a.risk_profile_id, p.risk_profile_name
+FROM cleaned c
+LEFT JOIN ({CURRENT_ASSIGNMENTS_SQL}) a USING (incident_id)
+LEFT JOIN risk_profiles p ON p.risk_profile_id = a.risk_profile_id
+"""
+
+
+def with_clustered(select_sql: str) -> str:
+    """Prefix a query over ``clustered`` with the cleaned and clustered CTEs."""
+    from breachlens.operators.cleaning import CLEAN_INCIDENTS_SQL
+    return f"WITH cleaned AS ({CLEAN_INCIDENTS_SQL}),\nclustered AS ({CLUSTERED_SQL})\n{select_sql}"
+
+
+CLUSTERED_INCIDENTS_SQL = with_clustered(f"SELECT {', '.join(CLUSTERED_COLUMNS)} FROM clustered")
+
+_PROFILES = """
+SELECT p.*, m.attack_type AS common_attack_type FROM (
+  SELECT risk_profile_id, max(risk_profile_name) AS risk_profile_name, count(*) AS incident_count,
+    avg(financial_loss_million) AS avg_financial_loss_million, avg(affected_users) AS avg_affected_users
+  FROM clustered WHERE risk_profile_id IS NOT NULL GROUP BY risk_profile_id) p
+JOIN (
+  SELECT risk_profile_id, attack_type,
+    row_number() OVER (PARTITION BY risk_profile_id ORDER BY count(*) DESC, attack_type) AS n
+  FROM clustered WHERE risk_profile_id IS NOT NULL GROUP BY risk_profile_id, attack_type) m
+ON p.risk_profile_id = m.risk_profile_id AND m.n = 1
+"""
+
+BUILD_RISK_PROFILES_SQL = with_clustered(_PROFILES)
+
+PROFILE_IMPACT_SQL = with_clustered(f"""
+SELECT risk_profile_name, avg_financial_loss_million, avg_affected_users, incident_count, common_attack_type
+FROM ({_PROFILES}) WHERE risk_profile_name IS NOT NULL
+""")
+
+PROFILE_SUMMARY_SQL = with_clustered(f"""
+SELECT c.risk_profile_id, c.risk_profile_name, c.description, coalesce(p.incident_count, 0) AS incident_count,
+  p.avg_financial_loss_million, p.avg_affected_users, p.common_attack_type
+FROM risk_profiles c LEFT JOIN ({_PROFILES}) p ON p.risk_profile_id = c.risk_profile_id
+ORDER BY c.risk_profile_name
+""")
+
+PROFILE_ATTACK_MIX_SQL = with_clustered("""
+SELECT risk_profile_id, attack_type, count(*) AS incident_count,
+  count(*) / sum(count(*)) OVER (PARTITION BY risk_profile_id) AS share
+FROM clustered WHERE risk_profile_id IS NOT NULL GROUP BY risk_profile_id, attack_type
+""")
+
+PROFILE_YEAR_TREND_SQL = with_clustered("""
+SELECT year, risk_profile_id, count(*) AS incident_count,
+  coalesce(sum(financial_loss_million), 0.0) AS total_financial_loss
+FROM clustered GROUP BY year, risk_profile_id
+""")
+
+def _orphans_sql() -> str:
+    from breachlens.operators.cleaning import with_cleaned
+    return with_cleaned("""
+SELECT 'assignment_without_incident' AS kind, incident_id, count(*) AS assignment_rows
+FROM profile_assignments WHERE incident_id NOT IN (SELECT incident_id FROM incidents) GROUP BY incident_id
+UNION ALL
+SELECT 'incident_without_assignment', incident_id, 0
+FROM cleaned WHERE incident_id NOT IN (SELECT incident_id FROM profile_assignments)
+""")
+
+
+ORPHAN_PROFILE_ASSIGNMENTS_SQL = _orphans_sql()
+
+PROFILE_NAME_CONFLICTS_SQL = """
+SELECT a.risk_profile_id, a.risk_profile_name AS raw_name, count(*) AS row_count, c.risk_profile_name AS catalogue_name,
+  coalesce(a.risk_profile_name = c.risk_profile_name, false) AS matches
+FROM profile_assignments a LEFT JOIN risk_profiles c ON c.risk_profile_id = a.risk_profile_id
+WHERE a.risk_profile_id IS NOT NULL
+GROUP BY a.risk_profile_id, a.risk_profile_name, c.risk_profile_name
+"""
+
+PROFILE_REASSIGNMENT_REPORT_SQL = """
+WITH t AS (
+  SELECT incident_id, count(*) AS assignment_rows, count(DISTINCT risk_profile_id) AS profile_count,
+    min(assigned_at) FILTER (WHERE risk_profile_id IS NOT NULL) AS first_at,
+    max(assigned_at) FILTER (WHERE risk_profile_id IS NOT NULL) AS last_at
+  FROM profile_assignments GROUP BY incident_id HAVING count(DISTINCT risk_profile_id) >= 2)
+SELECT t.incident_id,
+  (SELECT min(risk_profile_id) FROM profile_assignments a WHERE a.incident_id = t.incident_id
+     AND a.assigned_at = t.first_at) AS first_profile_id,
+  (SELECT min(risk_profile_id) FROM profile_assignments a WHERE a.incident_id = t.incident_id
+     AND a.assigned_at = t.last_at) AS current_profile_id,
+  profile_count, assignment_rows
+FROM t
+"""
