@@ -251,3 +251,115 @@ def resolve_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_usage_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return scoring.model_usage_by_status(wh.raw("model_registry"), wh.raw("score_log"))
+
+
+# The resolution-time model ------------------------------------------------------------------
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import split_train_test as split
+    return split(_wh(spark, data_dir).cleaned_incidents())
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import category_vocabulary as vocabulary
+    return vocabulary(_wh(spark, data_dir).cleaned_incidents())
+
+
+def train_resolution_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (once per session and data folder), save and describe the forest."""
+    import json
+    from breachlens.session import read_text
+    trained = _wh(spark, data_dir).resolution_model()
+    meta = json.loads(read_text(spark, f"{trained.artifact_dir}.metadata.json"))
+    schema = ("rmse double, mae double, r2 double, training_rows bigint, testing_rows bigint, serving_model string, "
+              "n_estimators bigint, max_depth bigint, feature_selection_percentile bigint, source_data string")
+    keys = ["rmse", "mae", "r2", "training_rows", "testing_rows", "serving_model", "n_estimators", "max_depth",
+            "feature_selection_percentile", "source_data"]
+    return spark.createDataFrame([tuple(meta[k] for k in keys)], schema)
+
+
+def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import accuracy, score
+    wh = _wh(spark, data_dir)
+    trained = wh.resolution_model()
+    test_rows = wh.training_frame().where(F.col("split") == "test")
+    return accuracy(score(trained.pipeline, test_rows))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import feature_importance as importances
+    trained = _wh(spark, data_dir).resolution_model()
+    return spark.createDataFrame(importances(trained.pipeline), "feature string, importance double")
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import select_features_table
+    trained = _wh(spark, data_dir).resolution_model()
+    return spark.createDataFrame(select_features_table(trained.pipeline), "feature string, selected boolean")
+
+
+def tune_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import tune_forest_cv as tune
+    wh = _wh(spark, data_dir)
+    rows = tune(wh.resolution_model().pipeline, wh.training_frame())
+    return spark.createDataFrame(rows, "n_estimators int, max_depth int, cv_rmse double")
+
+
+def score_incidents_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every cleaned incident; the backtest table, tagged with the model id, is written."""
+    from breachlens.models.resolution import score_features
+    wh = _wh(spark, data_dir)
+    trained = wh.resolution_model()
+    features = requests.record_features(wh.cleaned_incidents(), keep=["incident_id"])
+
+    def build():
+        scored = score_features(trained.pipeline, features, keep=["incident_id"])
+        return scored.withColumn("model_id", F.lit(trained.model_id))
+    table = wh.table(f"backtest_scores_{trained.model_id}", ["incidents"], build)
+    return table.select("incident_id", "raw_prediction", "predicted_resolution_hours", "predicted_resolution_days")
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and score the prediction requests with the trained model; the
+    prediction table and the rejected requests are written."""
+    from breachlens.models.resolution import score_features
+    wh = _wh(spark, data_dir)
+    trained = wh.resolution_model()
+    validated = wh.validated_requests()
+    wh.table("rejected_requests", ["prediction_requests"], lambda: requests.rejected_requests(validated))
+    features = requests.build_request_features(validated)
+    table = wh.table(f"request_predictions_{trained.model_id}", ["prediction_requests", "incidents"],
+                     lambda: score_features(trained.pipeline, features, keep=["request_id"]))
+    return table.select("request_id", "predicted_resolution_hours", "predicted_resolution_days", "model", "unit")
+
+
+def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.resolution import category_vocabulary as vocabulary
+    wh = _wh(spark, data_dir)
+    return requests.unseen_request_categories(requests.build_request_features(wh.validated_requests()),
+                                              vocabulary(wh.cleaned_incidents()))
+
+
+# Risk profiles by clustering ------------------------------------------------------------------
+
+def assign_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster labelled cleaned incidents into four profiles; the labelled
+    table and the centres are written to the workspace."""
+    from breachlens.models.clustering import assign_profiles
+    wh = _wh(spark, data_dir)
+    model = wh.profile_model()
+    return wh.table("fitted_profile_assignments", ["incidents"],
+                    lambda: assign_profiles(wh.cleaned_incidents(), model))
+
+
+def choose_profile_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.clustering import compare_profile_counts
+    rows = compare_profile_counts(_wh(spark, data_dir).cleaned_incidents())
+    return spark.createDataFrame(rows, "k int, within_cluster_sse double, silhouette double, smallest_cluster int")
+
+
+def nearest_profile_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.clustering import nearest_profile
+    wh = _wh(spark, data_dir)
+    accepted = requests.accepted_requests(wh.validated_requests())
+    return nearest_profile(accepted, wh.profile_model(), "request_id")

@@ -89,3 +89,40 @@ class Warehouse:
         from breachlens.sources.requests import parse_requests
         return self.table("validated_requests", ["prediction_requests"],
                           lambda: validate_requests(parse_requests(self.raw("prediction_requests"))))
+
+    # The trained resolution model ------------------------------------------------
+
+    def training_frame(self) -> DataFrame:
+        from breachlens.models.resolution import training_frame
+        return self.table("training_frame", ["incidents"], lambda: training_frame(self.cleaned_incidents()))
+
+    def resolution_model(self):
+        """The trained forest of this data folder: loaded from its artifact
+        if one was saved in the workspace, else trained and saved."""
+        def build():
+            from breachlens.models import resolution
+            from breachlens.models.store import load_model, save_model
+            params = resolution.ForestParams()
+            key = fingerprint(self.spark, self.data_dir, ["incidents"])
+            artifact = self.folder(key, "resolution_model")
+            if path_exists(self.spark, f"{artifact}/pipeline/metadata"):
+                pipeline, metrics = load_model(self.spark, artifact)
+            else:
+                pipeline, metrics = resolution.train(self.training_frame(), params)
+                source = f"cleaned incidents of {self.data_dir}/incidents.parquet"
+                save_model(self.spark, pipeline, metrics, artifact, resolution.metadata_record(metrics, params, source))
+                pipeline, metrics = load_model(self.spark, artifact)
+            return resolution.TrainedModel(pipeline, metrics, artifact, f"resolution_rf_{key}")
+        return self.memo("resolution_model", build)
+
+    # Risk profiles fitted by clustering -------------------------------------------
+
+    def profile_model(self):
+        """Centres and standardisation of the four clustered risk profiles,
+        saved as a table in the workspace."""
+        from breachlens.models import clustering
+
+        def build():
+            return clustering.profile_model_table(self.spark, clustering.fit_profiles(self.cleaned_incidents()))
+        return self.memo("profile_model", lambda: clustering.profile_model_from_table(
+            self.table("profile_centres", ["incidents"], build)))
