@@ -110,3 +110,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         with open(local_os_path(path), encoding="utf-8") as handle:
             return handle.read()
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers that run pandas
+    functions, by zipping it once per SparkContext and adding it as a Python
+    file of the job.  Executors that already have it installed are unaffected."""
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="breachlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "breachlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="breachlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -116,8 +116,14 @@ def distinct_requests(raw: DataFrame) -> DataFrame:
 
 
 def parse_requests(raw: DataFrame) -> DataFrame:
-    """request_id, received_at, the nine typed fields and the coercion errors."""
-    requests = distinct_requests(raw).withColumn("_v", F.try_parse_json("body"))
+    """request_id, received_at, the nine typed fields and the coercion errors,
+    one row per distinct request."""
+    return parse_bodies(distinct_requests(raw))
+
+
+def parse_bodies(requests: DataFrame) -> DataFrame:
+    """Parse every row's body; no de-duplication (streams de-duplicate first)."""
+    requests = requests.withColumn("_v", F.try_parse_json("body"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields = coerce_fields(F.col("_v"))
     field_errors = F.array_compact(F.array(*[_error(f, fields[f][1]) for f in RECORD_FIELDS]))
