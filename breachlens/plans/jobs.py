@@ -363,3 +363,55 @@ def nearest_profile_for_requests(spark: SparkSession, data_dir: str) -> DataFram
     wh = _wh(spark, data_dir)
     accepted = requests.accepted_requests(wh.validated_requests())
     return nearest_profile(accepted, wh.profile_model(), "request_id")
+
+
+# Approximate figures and sampling -----------------------------------------------------------
+
+def approx_distinct_countries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.operators.approx import approx_distinct_countries_by_year as op
+    return op(_wh(spark, data_dir).raw("incidents"))
+
+
+def approx_loss_quantiles_by_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.operators.approx import approx_loss_quantiles_by_attack as op
+    return op(_wh(spark, data_dir).cleaned_incidents())
+
+
+def approx_resolution_percentiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.operators.approx import approx_resolution_percentiles_by_industry as op
+    return op(_wh(spark, data_dir).cleaned_incidents())
+
+
+def heavy_hitter_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.operators.approx import heavy_hitter_countries as op
+    return op(_wh(spark, data_dir).raw("incidents"))
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.operators.approx import stratified_incident_sample as op
+    return op(_wh(spark, data_dir).cleaned_incidents())
+
+
+# Upstream CSV exports -------------------------------------------------------------------------
+
+def _exports(spark: SparkSession, data_dir: str):
+    from breachlens.sources.exports import ingest_exports
+    wh = _wh(spark, data_dir)
+
+    def build():
+        typed, quarantine, summary = ingest_exports(wh.raw("incident_exports"))
+        return typed, quarantine, summary
+    return wh, build
+
+
+def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incident rows of the export files; the typed table and the
+    quarantine of malformed records are written to the workspace."""
+    wh, build = _exports(spark, data_dir)
+    wh.table("export_quarantine", ["incident_exports"], lambda: build()[1])
+    return wh.table("export_incidents", ["incident_exports"], lambda: build()[0])
+
+
+def export_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, build = _exports(spark, data_dir)
+    return build()[2]

@@ -66,10 +66,26 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_p
     return reader.parquet(path)
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so derived tables are rebuilt when the code changes."""
+    import os
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(name.encode() + handle.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def fingerprint(spark: SparkSession, data_dir: str, names) -> str:
-    """Short key of the tables' location, size and modification time, used to
-    reuse tables derived from them within a workspace."""
-    parts = [data_dir.rstrip("/")]
+    """Short key of the tables' location, size and modification time and of
+    the code version, used to reuse tables derived from them within a workspace."""
+    parts = [CODE_VERSION, data_dir.rstrip("/")]
     for name in sorted(names):
         parts.append(f"{name}:{_status(spark, table_path(data_dir, name))}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
