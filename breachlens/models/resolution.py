@@ -191,3 +191,23 @@ def tune_forest_cv(model: PipelineModel, frame: DataFrame, trees=(40, 80, 120),
     for params, metric in zip(grid, fitted.avgMetrics):
         out.append((int(params[forest.numTrees]), int(params[forest.maxDepth]), float(metric)))
     return out
+
+
+# Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
+
+def _vocabulary_sql() -> str:
+    from breachlens.operators.cleaning import with_cleaned
+    return with_cleaned("""
+SELECT field, value, CAST(row_number() OVER (PARTITION BY field ORDER BY value) - 1 AS INTEGER) AS slot,
+  count AS incident_count
+FROM (
+  SELECT field, value, count(*) AS count FROM (
+    UNPIVOT (SELECT country, attack_type, target_industry, attack_source, vulnerability_type, defense_mechanism
+             FROM cleaned WHERE resolution_time_hours IS NOT NULL)
+    ON country, attack_type, target_industry, attack_source, vulnerability_type, defense_mechanism
+    INTO NAME field VALUE value)
+  GROUP BY field, value)
+""")
+
+
+CATEGORY_VOCABULARY_SQL = _vocabulary_sql()

@@ -89,3 +89,11 @@ def stratified_incident_sample(cleaned: DataFrame, fraction: float = 0.01, seed:
 
 def expected_sample_size(n: int, fraction: float) -> int:
     return math.ceil(n * fraction)
+
+
+# Reference SQL (DuckDB, over the raw tables as views); the exact counts meet the bounds.
+
+HEAVY_HITTER_COUNTRIES_SQL = """
+SELECT country, count(*) AS estimated_rows FROM incidents WHERE country IS NOT NULL GROUP BY country
+HAVING count(*) >= 0.05 * (SELECT count(*) FROM incidents WHERE country IS NOT NULL)
+"""

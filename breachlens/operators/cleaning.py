@@ -243,3 +243,13 @@ SELECT year, count(*) AS row_count,
   max(reported_at) AS max_reported_at
 FROM incidents WHERE year IS NOT NULL GROUP BY year
 """
+
+INCIDENT_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+  {rule} AS invalid_count FROM incidents""" for c, rule in [
+        (c, f"count(*) FILTER (WHERE length(trim({c}, {WHITESPACE_SQL})) = 0)") if c in CATEGORY_FIELDS else
+        (c, "count(*) FILTER (WHERE year NOT BETWEEN 2015 AND 2030)") if c == "year" else
+        (c, f"count(*) FILTER (WHERE NOT isfinite({c}) OR {c} < 0)") if c in ("financial_loss_million",
+                                                                              "resolution_time_hours") else
+        (c, "count(*) FILTER (WHERE affected_users < 0)") if c == "affected_users" else
+        (c, "0") for c in INCIDENT_COLUMNS]])
