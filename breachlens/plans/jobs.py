@@ -394,24 +394,24 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Upstream CSV exports -------------------------------------------------------------------------
 
-def _exports(spark: SparkSession, data_dir: str):
-    from breachlens.sources.exports import ingest_exports
+def _checked_exports(spark: SparkSession, data_dir: str):
+    """The export records checked once and written, with headers and line flags."""
+    from breachlens.sources.exports import check_records
     wh = _wh(spark, data_dir)
-
-    def build():
-        typed, quarantine, summary = ingest_exports(wh.raw("incident_exports"))
-        return typed, quarantine, summary
-    return wh, build
+    checked, headers, flags = check_records(wh.raw("incident_exports"))
+    return wh.table("export_records", ["incident_exports"], lambda: checked), headers, flags
 
 
 def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incident rows of the export files; the typed table and the
-    quarantine of malformed records are written to the workspace."""
-    wh, build = _exports(spark, data_dir)
-    wh.table("export_quarantine", ["incident_exports"], lambda: build()[1])
-    return wh.table("export_incidents", ["incident_exports"], lambda: build()[0])
+    """Typed incident rows of the export files.  The checked records (typed
+    rows and the quarantine of malformed ones with their raw text) are
+    written to the workspace."""
+    from breachlens.sources.exports import typed_rows
+    checked, _, _ = _checked_exports(spark, data_dir)
+    return typed_rows(checked)
 
 
 def export_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, build = _exports(spark, data_dir)
-    return build()[2]
+    from breachlens.sources.exports import export_summary, quarantined_records, typed_rows
+    checked, headers, flags = _checked_exports(spark, data_dir)
+    return export_summary(flags, headers, typed_rows(checked), quarantined_records(checked))

@@ -50,9 +50,9 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def workspace_dir(spark: SparkSession) -> str:
     """The shared folder for this session's written tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  A local-mode
-    session without it gets a new temporary folder, which is then also set as
-    the checkpoint folder so ``DataFrame.checkpoint()`` works.
+    Uses ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder)
+    when the cluster names one.  A local-mode session without it gets a new
+    temporary folder, which also becomes the SparkContext's checkpoint folder.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
@@ -63,13 +63,19 @@ def workspace_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder for its tables and checkpoints")
     path = tempfile.mkdtemp(prefix="breachlens-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
+RUN_KEY = "spark.breachlens.run"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the workspace, e.g. ``job_dir(spark, 'models', key)``."""
-    return "/".join([workspace_dir(spark), "breachlens", *parts])
+    """A sub-folder of the workspace, e.g. ``job_dir(spark, 'models', key)``.
+
+    Setting ``spark.breachlens.run`` gives a run its own sub-folder, so it
+    builds every derived table afresh instead of reusing earlier runs' tables."""
+    run = spark.conf.get(RUN_KEY, None)
+    return "/".join([workspace_dir(spark), "breachlens", *([run] if run else []), *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
