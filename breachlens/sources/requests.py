@@ -38,8 +38,8 @@ def _error(field: str, rule: Column) -> Column:
     return F.when(rule.isNotNull(), F.struct(F.lit(field).alias("field"), rule.alias("rule")))
 
 
-def _coerce_category(x: Column, t: Column) -> tuple[Column, Column]:
-    value = F.when(t == "STRING", F.try_variant_get(x, "$", "string"))
+def _coerce_category(x: Column, t: Column, text: Column, number: Column, flag: Column) -> tuple[Column, Column]:
+    value = F.when(t == "STRING", text)
     rule = F.when(x.isNull() | (t == "VOID"), F.lit("missing")).when(t != "STRING", F.lit("string_type"))
     return value, rule
 
@@ -49,9 +49,7 @@ def _integer_from_text(text: Column) -> Column:
     return F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
 
 
-def _coerce_integer(x: Column, t: Column) -> tuple[Column, Column]:
-    text = F.try_variant_get(x, "$", "string")
-    number = F.try_variant_get(x, "$", "double")
+def _coerce_integer(x: Column, t: Column, text: Column, number: Column, flag: Column) -> tuple[Column, Column]:
     stripped = strip_whitespace(text)
     is_int = t.isin(*INTEGRAL_TYPES)
     is_dec = t.startswith("DECIMAL")
@@ -65,7 +63,7 @@ def _coerce_integer(x: Column, t: Column) -> tuple[Column, Column]:
     value = (F.when(is_int, F.try_variant_get(x, "$", "bigint"))
              .when(is_dec & dec_integral, _integer_from_text(text))
              .when(is_dbl & dbl_integral, number.try_cast("bigint"))
-             .when(is_bool, F.when(F.try_variant_get(x, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+             .when(is_bool, F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
              .when(is_str & str_integral, _integer_from_text(stripped)))
     rule = (F.when(x.isNull() | (t == "VOID"), F.lit("missing"))
             .when(is_int | is_bool, F.lit(None))
@@ -77,8 +75,8 @@ def _coerce_integer(x: Column, t: Column) -> tuple[Column, Column]:
     return F.when(rule.isNull(), value), rule
 
 
-def _coerce_float(x: Column, t: Column) -> tuple[Column, Column]:
-    text = strip_whitespace(F.try_variant_get(x, "$", "string"))
+def _coerce_float(x: Column, t: Column, raw_text: Column, number: Column, flag: Column) -> tuple[Column, Column]:
+    text = strip_whitespace(raw_text)
     lowered = F.lower(F.regexp_replace(text, r"^\+", ""))
     from_text = (F.when(lowered.isin("nan", "-nan"), F.lit(float("nan")))
                  .when(lowered.isin("inf", "infinity"), F.lit(float("inf")))
@@ -86,26 +84,38 @@ def _coerce_float(x: Column, t: Column) -> tuple[Column, Column]:
                  .otherwise(text.try_cast("double")))
     is_num = t.isin(*INTEGRAL_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     is_str = t == "STRING"
-    value = (F.when(is_num, F.try_variant_get(x, "$", "double"))
-             .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    value = (F.when(is_num, number)
+             .when(t == "BOOLEAN", F.when(flag, F.lit(1.0)).otherwise(F.lit(0.0)))
              .when(is_str & text.rlike(FLOAT_TEXT), from_text))
     rule = (F.when(x.isNull() | (t == "VOID"), F.lit("missing"))
             .when(value.isNull(), F.lit("float_parsing")))
     return F.when(rule.isNull(), value), rule
 
 
-def coerce_fields(parsed: Column) -> dict[str, tuple[Column, Column]]:
-    """Per record field, its coerced value and coercion rule (null when it coerced)."""
+def extract_fields(df: DataFrame, parsed: str = "_v") -> DataFrame:
+    """Per record field, its variant, JSON type, text, number and boolean as
+    columns, so each is extracted once per row."""
+    df = df.withColumns({f"_x_{f}": F.try_variant_get(F.col(parsed), f"$.{f}", "variant") for f in RECORD_FIELDS})
+    return df.withColumns({
+        **{f"_t_{f}": F.schema_of_variant(F.col(f"_x_{f}")) for f in RECORD_FIELDS},
+        **{f"_s_{f}": F.try_variant_get(F.col(f"_x_{f}"), "$", "string") for f in RECORD_FIELDS},
+        **{f"_d_{f}": F.try_variant_get(F.col(f"_x_{f}"), "$", "double") for f in RECORD_FIELDS},
+        **{f"_b_{f}": F.try_variant_get(F.col(f"_x_{f}"), "$", "boolean") for f in RECORD_FIELDS},
+    })
+
+
+def coerce_fields() -> dict[str, tuple[Column, Column]]:
+    """Per record field, its coerced value and coercion rule (null when it
+    coerced), over the columns of ``extract_fields``."""
     out = {}
     for f in RECORD_FIELDS:
-        x = F.try_variant_get(parsed, f"$.{f}", "variant")
-        t = F.schema_of_variant(x)
+        cols = [F.col(f"_{k}_{f}") for k in "xtsdb"]
         if f in CATEGORY_FIELDS:
-            out[f] = _coerce_category(x, t)
+            out[f] = _coerce_category(*cols)
         elif f in INTEGER_FIELDS:
-            out[f] = _coerce_integer(x, t)
+            out[f] = _coerce_integer(*cols)
         else:
-            out[f] = _coerce_float(x, t)
+            out[f] = _coerce_float(*cols)
     return out
 
 
@@ -123,9 +133,9 @@ def parse_requests(raw: DataFrame) -> DataFrame:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Parse every row's body; no de-duplication (streams de-duplicate first)."""
-    requests = requests.withColumn("_v", F.try_parse_json("body"))
+    requests = extract_fields(requests.withColumn("_v", F.try_parse_json("body")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    fields = coerce_fields(F.col("_v"))
+    fields = coerce_fields()
     field_errors = F.array_compact(F.array(*[_error(f, fields[f][1]) for f in RECORD_FIELDS]))
     body_error = F.array(F.struct(F.lit("body").alias("field"), F.lit("json_invalid").alias("rule")))
     cols = [F.col("request_id"), F.col("received_at")]
