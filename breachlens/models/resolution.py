@@ -172,7 +172,7 @@ def fold_column(num_folds: int = 3, seed: int = 7):
 
 
 def tune_forest_cv(model: PipelineModel, frame: DataFrame, trees=(40, 80, 120), depths=(4, 8, 12),
-                   num_folds: int = 3, seed: int = 42, parallelism: int = 3) -> list[tuple[int, int, float]]:
+                   num_folds: int = 3, seed: int = 42, parallelism: int = 9) -> list[tuple[int, int, float]]:
     """Mean validation RMSE over hash-assigned folds of the training rows for
     each (trees, depth), on the trained model's encoded and selected features.
     Every setting sees the same folds."""
