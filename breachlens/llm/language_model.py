@@ -16,7 +16,7 @@ The automaton grows with the corpus and is never held in one place.  Texts are
 dealt into blocks of bounded size.  Each block asks for the counts of just those
 words and word pairs that it contains, along with how often its own training
 texts contain them.  The questions are dealt by key range to shards, which add up
-each key's counts over all blocks and answer in the order of the question.  With
+each key's counts in the other blocks and answer in the order of the question.  With
 the answers each block builds its part of the automaton and scores its texts.
 Keys are 64-bit hashes; a common word is one key per block, so none is hot.
 
@@ -34,11 +34,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.llm.batches import map_batches, number_words, pieces, raw_texts, remainder_is_one, sum_by_text
+from breachlens.llm.batches import map_batches, number_words, pieces, raw_texts, remainder_is_one
 
 #: Weight of the general word frequencies against a state's own, in words.
 PRIOR = 500.0
 BLOCK_BYTES = 24 << 20
+STEPS = 1 << 19
 END = b""
 START = np.uint64(0x9E3779B97F4A7C15)
 SMOOTHING = 0.5
@@ -75,22 +76,24 @@ class Steps:
 
     def __init__(self, texts: pa.ChunkedArray | pa.Array):
         hashes, self.lengths = tokenized(texts)
+        firsts = np.cumsum(self.lengths) - self.lengths
         before = np.empty_like(hashes)
         before[1:] = hashes[:-1]
-        before[np.cumsum(self.lengths) - self.lengths] = START
-        words, self.word = distinct(hashes)
+        before[firsts] = START
         arcs, self.arc = distinct(hash_pairs(before, hashes))
-        end = hash_words([END])
+        del before
+        words, self.word = distinct(hashes)
+        del hashes
         keys = np.concatenate([words, arcs])
         order = np.argsort(keys, kind="stable")
-        places = np.empty(len(keys), np.int64)
-        places[order] = np.arange(len(keys))
+        places = np.empty(len(keys), np.int32)
+        places[order] = np.arange(len(keys), dtype=np.int32)
         self.keys = keys[order]
         self.word, self.arc = places[:len(words)][self.word], places[len(words):][self.arc]
         # A text starts as often as one ends, so the start state has the end token's count.
         self.state = np.empty_like(self.word)
         self.state[1:] = self.word[:-1]
-        self.state[np.cumsum(self.lengths) - self.lengths] = places[:len(words)][words == end]
+        self.state[firsts] = places[:len(words)][words == hash_words([END])]
 
     def counts(self, training: np.ndarray) -> np.ndarray:
         """How often the training texts of this block take each key."""
@@ -100,20 +103,24 @@ class Steps:
 
     def scores(self, counts: np.ndarray, tokens: int, vocabulary: int, prior: float) -> dict[str, np.ndarray]:
         """Log10 probabilities of the texts, given the keys' counts in all training texts."""
-        seen = counts[self.word]
-        root = np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (vocabulary + 1)))
-        total = counts[self.state] + prior
-        followed = counts[self.arc]
-        weight = np.where(followed > 0, np.log10((followed + prior * 10 ** root) / total),
-                          np.log10(prior / total) + root)
-        return {"n_tokens": self.lengths, "n_known": sum_by_text(seen > 0, self.lengths).astype(np.int64),
-                "base_score": sum_by_text(root, self.lengths), "score": sum_by_text(weight, self.lengths)}
+        owner = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        known, base, score = np.zeros((3, len(self.lengths)))
+        for start in range(0, len(owner), STEPS):  # in parts, to bound the memory
+            part = slice(start, start + STEPS)
+            seen, followed = counts[self.word[part]], counts[self.arc[part]]
+            total = counts[self.state[part]] + prior
+            root = np.log10((seen + SMOOTHING) / (tokens + SMOOTHING * (vocabulary + 1)))
+            weight = np.where(followed > 0, np.log10((followed + prior * 10 ** root) / total),
+                              np.log10(prior / total) + root)
+            for sums, values in ((known, seen > 0), (base, root), (score, weight)):
+                sums += np.bincount(owner[part], values, len(sums))
+        return {"n_tokens": self.lengths, "n_known": known.astype(np.int64), "base_score": base, "score": score}
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coded = pa.array(values).dictionary_encode()
     return (coded.dictionary.to_numpy(zero_copy_only=False),
-            coded.indices.to_numpy(zero_copy_only=False).astype(np.int64))
+            coded.indices.to_numpy(zero_copy_only=False))
 
 
 def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -166,19 +173,21 @@ def score_texts(docs: DataFrame, key: str = "doc_id", prior: float = PRIOR,
         keys = [np.frombuffer(own, np.uint64) for own in questions.column("keys").to_pylist()]
         counts = [np.frombuffer(own, np.int32) for own in questions.column("counts").to_pylist()]
         known, places = distinct(np.concatenate(keys))
-        totals = np.bincount(places, weights=np.concatenate(counts), minlength=len(known)).astype(np.int64)[places]
-        parts = np.split(totals, np.cumsum([len(own) for own in keys])[:-1])
+        counts = np.concatenate(counts)
+        elsewhere = np.bincount(places, counts, len(known)).astype(np.int64)[places] - counts
+        parts = np.split(elsewhere, np.cumsum([len(own) for own in keys])[:-1])
         return pa.table({"shard": questions.column("shard"), "block": questions.column("block"),
-                         "totals": pa.array([own.tobytes() for own in parts], pa.binary())})
+                         "elsewhere": pa.array([own.tobytes() for own in parts], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         steps = Steps(texts.column("text"))
-        totals = np.frombuffer(b"".join(answers.sort_by("shard").column("totals").to_pylist()), np.int64)
-        found = steps.scores(totals, tokens, vocabulary, prior)
+        counts = steps.counts(~np.array(texts.column("held_out").to_pylist(), bool))
+        counts += np.frombuffer(b"".join(answers.sort_by("shard").column("elsewhere").to_pylist()), np.int64)
+        found = steps.scores(counts, tokens, vocabulary, prior)
         return pa.table({"id": texts.column("id"), "held_out": texts.column("held_out"), **found})
 
     asked = docs.groupBy("block").applyInArrow(ask, "shard int, block int, keys binary, counts binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "shard int, block int, totals binary")
+    answered = asked.groupBy("shard").applyInArrow(answer, "shard int, block int, elsewhere binary")
     scored = docs.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known",
