@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from breachlens.session import job_dir, ship_package
 
 #: Bytes of text handled at once; a longer text is handled alone.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 #: Separators are ASCII characters other than letters and digits; A-Z become a-z.
 FOLD = bytes(byte + 32 if 0x41 <= byte <= 0x5A else byte if byte > 0x7F or chr(byte).isalnum() else 0x20
              for byte in range(256))

@@ -40,7 +40,7 @@ UNCOMMON = regex.compile(r"[^\x00-\u0557\u0590-\u087F\u0900-\u0C5B\u1E00-\u207F\
                          r"\uF900-\uFFFF\U0001F000-\U0001FAFF]")
 #: Words that each Python worker remembers before it starts a new memory; the
 #: one before is kept, so common words stay known.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 NEVER = float("inf")
 
 
