@@ -43,6 +43,9 @@ RANK = 96
 #: Words share this many weights at most, which bounds what is broadcast.
 TERMS = 1 << 15
 RARE = 4
+#: Words in more than about a seventh of the documents (e to this power) carry no
+#: weight in the vectors, unless they are among the rarest of an item.
+TELLING = 2.0
 
 
 class Query:
@@ -60,11 +63,12 @@ class Query:
 
     def weigh(self, documents: int, holding: np.ndarray) -> None:
         """Weights by how few documents hold a word; the rarest words stand in for a missing answer."""
-        rarity = np.log((documents + 1) / (holding + 1))
-        self.weights = rarity.astype(np.float32)
-        for number, own in enumerate(self.items):
-            if not self.answers[number]:
-                self.answers[number] = set(sorted(set(own.tolist()), key=lambda term: (-rarity[term], term))[:RARE])
+        rarity = np.log((documents + 1) / (holding + 1)) + 1e-3
+        rarest = [sorted(set(own.tolist()), key=lambda term: (-rarity[term], term))[:RARE] for own in self.items]
+        self.answers = [own or set(terms) for own, terms in zip(self.answers, rarest)]
+        telling = rarity >= TELLING
+        telling[[term for terms in rarest for term in terms]] = True
+        self.weights = np.where(telling, rarity, 0).astype(np.float32)
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF rows of the items' passages, and the item of each."""
@@ -128,6 +132,13 @@ def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, terms.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)])
 
 
+def weighty(places: np.ndarray, terms: np.ndarray, edges: np.ndarray,
+            weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same without words that carry no weight."""
+    kept = weights[terms] > 0
+    return places[kept], terms[kept], np.concatenate([[0], np.cumsum(kept)])[edges]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -170,7 +181,7 @@ def latent_basis(docs: DataFrame, query: Query, passages: np.ndarray) -> np.ndar
         test, weights = shipped.value
         total = np.zeros_like(test)
         for batch in slices(batches):
-            places, terms, edges = flat(batch)
+            places, terms, edges = weighty(*flat(batch), weights)
             if not len(terms):
                 continue
             begins, _, _ = half_passages(places, edges)
@@ -211,9 +222,10 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
         for batch in slices(batches):
             places, terms, edges = flat(batch)
             found: dict[tuple[int, int], float] = {}
-            if len(terms) and len(targets):
-                begins, owner, half = half_passages(places, edges)
-                sums = np.add.reduceat(basis[terms % len(basis)] * asked.weights[terms][:, None], begins)
+            at, telling, bounds = weighty(places, terms, edges, asked.weights)
+            if len(telling) and len(targets):
+                begins, owner, half = half_passages(at, bounds)
+                sums = np.add.reduceat(basis[telling % len(basis)] * asked.weights[telling][:, None], begins)
                 joined = sums.copy()
                 adjoining = np.flatnonzero((owner[1:] == owner[:-1]) & (half[1:] == half[:-1] + 1))
                 joined[adjoining] += sums[adjoining + 1]
