@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COORDINATES = ["loss", "users", "hours"]
-MAX_REFINEMENTS = 200
+#: Centres that move less than this, in standard deviations, have settled.
+SETTLED = 1e-9
 
 
 @dataclass
@@ -61,29 +62,42 @@ def nearest(centres: list[list[float]], coords: list[str]) -> Column:
     return F.array_min(F.array(*candidates))["k"]
 
 
-def _means(points: DataFrame, centres: list[list[float]]) -> list[list[float]] | None:
+def _means(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Mean of the points nearest to each centre.  A centre without points moves
+    to the point that lies farthest from its own centre."""
     rows = (points.withColumn("k", nearest(centres, COORDINATES)).groupBy("k")
             .agg(*[F.avg(c).alias(c) for c in COORDINATES], F.count(F.lit(1)).alias("n")).collect())
     found = {r["k"]: [r[c] for c in COORDINATES] for r in rows}
-    if len(found) < len(centres):
-        return None
+    empty = [k for k in range(len(centres)) if k not in found]
+    if empty:
+        distance = F.least(*[sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(COORDINATES, centre))
+                             for centre in centres])
+        farthest = points.select(*COORDINATES, distance.alias("d")).distinct().orderBy(
+            F.desc("d"), *COORDINATES).limit(len(empty)).collect()
+        if len(farthest) < len(empty) or farthest[-1]["d"] == 0:
+            raise ValueError(f"fewer than {len(centres)} different incidents to cluster")
+        found |= {k: [row[c] for c in COORDINATES] for k, row in zip(empty, farthest)}
     return [found[k] for k in range(len(centres))]
 
 
+def refine(points: DataFrame, centres: list[list[float]], max_passes: int = 10_000) -> list[list[float]]:
+    """Exact Lloyd steps until the centres settle; an error if they do not."""
+    for _ in range(max_passes):
+        updated = _means(points, centres)
+        moved = max(abs(a - b) for old, new in zip(centres, updated) for a, b in zip(old, new))
+        centres = updated
+        if moved < SETTLED:
+            return centres
+    raise RuntimeError(f"risk profiles did not settle in {max_passes} passes")
+
+
 def fit_profiles(cleaned: DataFrame, k: int = 4, seed: int = 42) -> ProfileModel:
     points, means, stds = standardised_points(cleaned)
     points = points.persist()
     vectors = VectorAssembler(inputCols=COORDINATES, outputCol="features").transform(points)
     km = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in km.clusterCenters()]
-    for _ in range(MAX_REFINEMENTS):
-        updated = _means(points, centres)
-        if updated is None:
-            break
-        moved = max(abs(a - b) for old, new in zip(centres, updated) for a, b in zip(old, new))
-        centres = updated
-        if moved == 0.0:
-            break
+    centres = refine(points, centres)
     points.unpersist()
     centres.sort(key=lambda c: c[0])
     return ProfileModel(means, stds, centres)

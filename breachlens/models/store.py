@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 from breachlens.session import path_exists, read_text, write_text
 
 
+#: Written last, so that a save that broke off is not taken for an artifact.
+COMPLETE = "_COMPLETE"
+
+
 class ModelLoadError(RuntimeError):
     code = "load_failed"
 
@@ -38,6 +42,12 @@ def save_model(spark: SparkSession, model: PipelineModel, metrics: dict, artifac
     write_text(spark, f"{artifact_dir}/metrics.json", json.dumps(metrics, sort_keys=True))
     if metadata is not None:
         write_text(spark, f"{artifact_dir}.metadata.json", json.dumps(metadata, sort_keys=True))
+    write_text(spark, f"{artifact_dir}/{COMPLETE}", "")
+
+
+def is_complete(spark: SparkSession, artifact_dir: str) -> bool:
+    """Whether saving the artifact came to its end."""
+    return path_exists(spark, f"{artifact_dir}/{COMPLETE}")
 
 
 def load_model(spark: SparkSession, artifact_dir: str) -> tuple[PipelineModel, dict]:

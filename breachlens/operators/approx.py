@@ -10,12 +10,10 @@ each stratum's cut-off, and only that one bucket is ranked.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.operators.joins import join_lookup
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -65,7 +63,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float = 0
     drawn = df.withColumn("_u", uniform_draw(key, seed))
     sizes = drawn.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("bigint"))
-    bucketed = join_lookup(drawn, sizes, stratum, "inner").withColumn(
+    bucketed = drawn.join(sizes, stratum, "inner").withColumn(
         "_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
     histogram = bucketed.groupBy(stratum, "_k", "_b").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -73,7 +71,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float = 0
         "_before", F.col("_through") - F.col("_c"))
     cut = cumulative.where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k"))).select(
         stratum, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_take"))
-    with_cut = join_lookup(bucketed, cut, stratum, "inner")
+    with_cut = bucketed.join(cut, stratum, "inner")
     below = with_cut.where(F.col("_b") < F.col("_cut"))
     edge = with_cut.where(F.col("_b") == F.col("_cut"))
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy("_u", key))
@@ -87,10 +85,6 @@ def stratified_incident_sample(cleaned: DataFrame, fraction: float = 0.01, seed:
                          "resolution_time_hours")
 
 
-def expected_sample_size(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)
-
-
 # Reference SQL (DuckDB, over the raw tables as views); the exact counts meet the bounds.
 
 HEAVY_HITTER_COUNTRIES_SQL = """

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.operators.joins import join_lookup
 
 CLUSTERED_COLUMNS = ["incident_id", "year", "attack_type", "financial_loss_million", "affected_users",
                      "resolution_time_hours", "risk_profile_id", "risk_profile_name"]
@@ -34,7 +33,7 @@ def clustered_incidents(cleaned: DataFrame, assignments: DataFrame, catalogue: D
     """Every cleaned incident with its current profile id and the catalogue's
     name for it.  Unknown ids keep their id and get a null name."""
     with_id = cleaned.join(current_assignments(assignments), "incident_id", "left")
-    return join_lookup(with_id, catalogue_names(catalogue), "risk_profile_id", "left")
+    return with_id.join(catalogue_names(catalogue), "risk_profile_id", "left")
 
 
 def build_risk_profiles(clustered: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def profile_name_conflicts(assignments: DataFrame, catalogue: DataFrame) -> Data
               .groupBy("risk_profile_id", F.col("risk_profile_name").alias("raw_name"))
               .agg(F.count(F.lit(1)).alias("row_count")))
     names = catalogue.select("risk_profile_id", F.col("risk_profile_name").alias("catalogue_name"))
-    joined = join_lookup(counts, names, "risk_profile_id", "left")
+    joined = counts.join(names, "risk_profile_id", "left")
     return joined.select("risk_profile_id", "raw_name", "row_count", "catalogue_name",
                          F.coalesce(F.col("raw_name") == F.col("catalogue_name"), F.lit(False)).alias("matches"))
 

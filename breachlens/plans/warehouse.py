@@ -47,21 +47,22 @@ class Warehouse:
 
     def table(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
         """Read the derived table ``name``, building and writing it first if needed."""
-        if name in self._frames:
-            return self._frames[name]
         self.require(*inputs)
         path = self.folder(fingerprint(self.spark, self.data_dir, inputs), name)
+        if path in self._frames:
+            return self._frames[path]
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             build().write.mode("overwrite").parquet(path)
         frame = self.spark.read.parquet(path)
-        self._frames[name] = frame
+        self._frames[path] = frame
         return frame
 
-    def memo(self, name: str, build: Callable[[], object]) -> object:
-        """Keep a driver-side object (a fitted model) for the session."""
-        if name not in self._objects:
-            self._objects[name] = build()
-        return self._objects[name]
+    def memo(self, name: str, inputs: list[str], build: Callable[[], object]) -> object:
+        """Keep a driver-side object (a fitted model) while its inputs and the run stay the same."""
+        key = self.folder(fingerprint(self.spark, self.data_dir, inputs), name)
+        if key not in self._objects:
+            self._objects[key] = build()
+        return self._objects[key]
 
     # The shared derived tables -------------------------------------------------
 
@@ -101,11 +102,11 @@ class Warehouse:
         if one was saved in the workspace, else trained and saved."""
         def build():
             from breachlens.models import resolution
-            from breachlens.models.store import load_model, save_model
+            from breachlens.models.store import is_complete, load_model, save_model
             params = resolution.ForestParams()
             key = fingerprint(self.spark, self.data_dir, ["incidents"])
             artifact = self.folder(key, "resolution_model")
-            if path_exists(self.spark, f"{artifact}/pipeline/metadata"):
+            if is_complete(self.spark, artifact):
                 pipeline, metrics = load_model(self.spark, artifact)
             else:
                 pipeline, metrics = resolution.train(self.training_frame(), params)
@@ -113,7 +114,7 @@ class Warehouse:
                 save_model(self.spark, pipeline, metrics, artifact, resolution.metadata_record(metrics, params, source))
                 pipeline, metrics = load_model(self.spark, artifact)
             return resolution.TrainedModel(pipeline, metrics, artifact, f"resolution_rf_{key}")
-        return self.memo("resolution_model", build)
+        return self.memo("resolution_model", ["incidents"], build)
 
     # Risk profiles fitted by clustering -------------------------------------------
 
@@ -124,5 +125,5 @@ class Warehouse:
 
         def build():
             return clustering.profile_model_table(self.spark, clustering.fit_profiles(self.cleaned_incidents()))
-        return self.memo("profile_model", lambda: clustering.profile_model_from_table(
+        return self.memo("profile_model", ["incidents"], lambda: clustering.profile_model_from_table(
             self.table("profile_centres", ["incidents"], build)))

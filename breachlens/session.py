@@ -86,23 +86,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (model metadata) through Hadoop's file system."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_os_path(path)), exist_ok=True)
-        with open(local_os_path(path), "w", encoding="utf-8") as handle:
-            handle.write(text)
-        return
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Write a small text file (model metadata) to the file system that Spark
+    itself uses for the path."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     stream = fs.create(jpath, True)
     try:
@@ -112,9 +99,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    if is_local_path(path):
-        with open(local_os_path(path), encoding="utf-8") as handle:
-            return handle.read()
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
 
 

@@ -24,10 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breachlens.functions.json import accept_repeated_keys, parse_json_strictly
 from breachlens.functions.text import strip_whitespace
 from breachlens.schemas import CATEGORY_FIELDS, RECORD_FIELDS
 
 INTEGER_FIELDS = ["year", "affected_users"]
+TWO_63 = float(1 << 63)
 FLOAT_FIELDS = ["financial_loss_million"]
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
@@ -58,11 +60,11 @@ def _coerce_integer(x: Column, t: Column, text: Column, number: Column, flag: Co
     is_bool = t == "BOOLEAN"
     dec_integral = text.rlike(INTEGER_TEXT)
     dbl_finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    dbl_integral = dbl_finite & (number == F.floor(number))
+    dbl_integral = dbl_finite & (number == F.rint(number))
     str_integral = stripped.rlike(INTEGER_TEXT)
     value = (F.when(is_int, F.try_variant_get(x, "$", "bigint"))
              .when(is_dec & dec_integral, _integer_from_text(text))
-             .when(is_dbl & dbl_integral, number.try_cast("bigint"))
+             .when(is_dbl & dbl_integral, F.when((number >= -TWO_63) & (number < TWO_63), number.cast("bigint")))
              .when(is_bool, F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
              .when(is_str & str_integral, _integer_from_text(stripped)))
     rule = (F.when(x.isNull() | (t == "VOID"), F.lit("missing"))
@@ -133,7 +135,8 @@ def parse_requests(raw: DataFrame) -> DataFrame:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Parse every row's body; no de-duplication (streams de-duplicate first)."""
-    requests = extract_fields(requests.withColumn("_v", F.try_parse_json("body")))
+    accept_repeated_keys(requests.sparkSession)
+    requests = extract_fields(requests.withColumn("_v", parse_json_strictly(F.col("body"))))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields = coerce_fields()
     field_errors = F.array_compact(F.array(*[_error(f, fields[f][1]) for f in RECORD_FIELDS]))
