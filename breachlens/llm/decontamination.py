@@ -12,7 +12,8 @@ Passages with a cosine of at least ``COSINE`` are candidates.  A candidate count
 if the longest common subsequence of the item and the text around the passage has
 at least ``COMMON`` of the item's words, and if the answer is there too: at least
 half the words of the item's answer, or, without one, of its rarest words.  So
-paraphrases with some words changed, added or left out are found.
+paraphrases with some words changed, added or left out are found.  Documents that
+lack the answers of all items can hold no leak and are left out of the comparison.
 
 The benchmark is a stated set of queries, taken ``ITEMS`` at a time.  Only its own
 words matter to any of the steps, so each document is read once for each set and
@@ -69,6 +70,17 @@ class Query:
         telling = rarity >= TELLING
         telling[[term for terms in rarest for term in terms]] = True
         self.weights = np.where(telling, rarity, 0).astype(np.float32)
+        self.answer_terms = np.array([term for own in self.answers for term in sorted(own)], np.int64)
+        self.answer_edges = np.cumsum([0, *map(len, self.answers)])
+
+    def answered(self, terms: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For each document and item, whether the whole document has half the answer's words."""
+        held = np.zeros((len(edges) - 1, max(1, len(self.terms))), bool)
+        held[np.repeat(np.arange(len(held)), np.diff(edges)), terms] = True
+        sums = np.zeros((len(held), len(self.answer_terms) + 1), np.int32)
+        np.cumsum(held[:, self.answer_terms], axis=1, out=sums[:, 1:])
+        enough = 2 * np.diff(sums[:, self.answer_edges], axis=1) >= np.diff(self.answer_edges)
+        return enough & np.array([len(own) >= LEAST_WORDS for own in self.items])
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF rows of the items' passages, and the item of each."""
@@ -132,10 +144,10 @@ def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, terms.astype(np.int64), np.concatenate([[0], np.cumsum(lengths)])
 
 
-def weighty(places: np.ndarray, terms: np.ndarray, edges: np.ndarray,
-            weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same without words that carry no weight."""
-    kept = weights[terms] > 0
+def weighty(places: np.ndarray, terms: np.ndarray, edges: np.ndarray, weights: np.ndarray,
+            documents: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same without words that carry no weight, and only for the marked documents."""
+    kept = (weights[terms] > 0) & np.repeat(np.broadcast_to(documents, len(edges) - 1), np.diff(edges))
     return places[kept], terms[kept], np.concatenate([[0], np.cumsum(kept)])[edges]
 
 
@@ -222,7 +234,8 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
         for batch in slices(batches):
             places, terms, edges = flat(batch)
             found: dict[tuple[int, int], float] = {}
-            at, telling, bounds = weighty(places, terms, edges, asked.weights)
+            answered = asked.answered(terms, edges)
+            at, telling, bounds = weighty(places, terms, edges, asked.weights, answered.any(1))
             if len(telling) and len(targets):
                 begins, owner, half = half_passages(at, bounds)
                 sums = np.add.reduceat(basis[telling % len(basis)] * asked.weights[telling][:, None], begins)
@@ -231,7 +244,9 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
                 joined[adjoining] += sums[adjoining + 1]
                 for first in range(0, len(joined), 4096):
                     near = unit(joined[first:first + 4096]) @ targets.T >= COSINE
-                    for row, column in zip(*np.nonzero(near)):
+                    rows, columns = np.nonzero(near)
+                    likely = answered[owner[first + rows], item_of[columns]]
+                    for row, column in zip(rows[likely].tolist(), columns[likely].tolist()):
                         pair = (int(owner[first + row]), int(item_of[column]))
                         if pair not in found or found[pair] < COMMON:
                             span = slice(edges[pair[0]], edges[pair[0] + 1])
