@@ -5,7 +5,8 @@ that of a shorter prefix plus the score of the piece between them.  Words with a
 common beginning share these prefix scores.  The distinct words of a batch are
 therefore taken in sorted order, which walks their trie branch by branch: the
 scores along the current branch are kept, and only new letters cost work.  Each
-word's number of pieces is then looked up for all its occurrences.
+word's number of pieces is then looked up for all its occurrences, and remembered
+for the batches that follow.
 
 Words are split at white space and start with the mark for a blank.  A character
 outside the vocabulary counts as one piece per UTF-8 byte.  Of equally good
@@ -28,6 +29,8 @@ BLANK = "▁"
 PIECE_FILE = "piece_bpe_32k.model"
 #: A character outside the vocabulary scores this much less than the rarest piece.
 UNKNOWN = 10.0
+#: Words whose counts a task remembers before it starts anew.
+REMEMBERED = 300_000
 
 
 def piece_scores(folder: str | None = None) -> dict[str, float]:
@@ -72,12 +75,15 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], key: str = "doc_id")
     shipped = docs.sparkSession.sparkContext.broadcast(scores)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[float, int]] = {}
         for piece in pieces(batches):
             split = [text.split() for text in raw_texts(piece.column("text"))]
             lengths = np.array([len(words) for words in split], np.int64)
             numbers, words = number_words([word for own in split for word in own])
             words = [BLANK + word.decode("utf-8", "replace") for word in words]
-            known = segment_words(set(words), shipped.value)
+            if len(known) > REMEMBERED:
+                known = {}
+            known |= segment_words(set(words) - known.keys(), shipped.value)
             results = np.array([known[word] for word in words]).reshape(len(words), 2)[numbers]
             yield pa.RecordBatch.from_arrays(
                 [piece.column(key), pa.array(lengths),
