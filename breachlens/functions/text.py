@@ -29,9 +29,6 @@ WHITESPACE_CODE_POINTS = [
 ]
 WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
 
-# Regex character class of the same code points, for rlike guards.
-WHITESPACE_CLASS = "[" + "".join(f"\\x{{{c:04X}}}" for c in WHITESPACE_CODE_POINTS) + "]"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

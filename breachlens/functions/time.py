@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c) -> Column:
@@ -23,7 +22,6 @@ def utc_year(c) -> Column:
     return F.year(utc_day(c))
 
 
-def utc_hour_start(c) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    micros = F.unix_micros(_col(c))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+def utc_month(c) -> Column:
+    """First day of the UTC month holding a timestamp."""
+    return F.trunc(utc_day(c), "month")

@@ -20,6 +20,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens.functions.time import utc_month
+
 COORDINATES = ["loss", "users", "hours"]
 #: Centres that move less than this, in standard deviations, have settled.
 SETTLED = 1e-9
@@ -103,19 +105,32 @@ def fit_profiles(cleaned: DataFrame, k: int = 4, seed: int = 42) -> ProfileModel
     return ProfileModel(means, stds, centres)
 
 
-def assign_profiles(cleaned: DataFrame, model: ProfileModel) -> DataFrame:
-    points, _, _ = _points_with(cleaned, model)
+def assign_profiles(cleaned: DataFrame, model: ProfileModel, keep=("incident_id",)) -> DataFrame:
+    points = _points_with(cleaned, model, keep)
     names = F.array(*[F.lit(n) for n in model.names()])
     k = nearest(model.centres, COORDINATES)
-    return points.select("incident_id", k.cast("int").alias("risk_profile_id"),
+    return points.select(*keep, k.cast("int").alias("risk_profile_id"),
                          F.element_at(names, k + 1).alias("risk_profile_name"))
 
 
-def _points_with(cleaned: DataFrame, model: ProfileModel):
-    raw = cleaned.where(F.col("resolution_time_hours").isNotNull()).select("incident_id", *raw_coordinates(cleaned))
-    pts = raw.select("incident_id", *[((F.col(c) - m) / s).alias(c)
-                                      for c, m, s in zip(COORDINATES, model.means, model.stds)])
-    return pts, model.means, model.stds
+def _points_with(cleaned: DataFrame, model: ProfileModel, keep) -> DataFrame:
+    raw = cleaned.where(F.col("resolution_time_hours").isNotNull()).select(*keep, *raw_coordinates(cleaned))
+    return raw.select(*keep, *[((F.col(c) - m) / s).alias(c)
+                               for c, m, s in zip(COORDINATES, model.means, model.stds)])
+
+
+def profile_drift_by_month(cleaned: DataFrame, model: ProfileModel) -> DataFrame:
+    """Each month's incidents per fitted profile, profiles without any included."""
+    placed = assign_profiles(cleaned, model, keep=("reported_at",))
+    profiles = range(len(model.centres))
+    counts = placed.groupBy(utc_month("reported_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("month_incidents"),
+        *[F.count_if(F.col("risk_profile_id") == k).alias(f"in_{k}") for k in profiles])
+    rows = F.array(*[F.struct(F.lit(k).alias("risk_profile_id"), F.col(f"in_{k}").alias("incident_count"))
+                     for k in profiles])
+    return counts.select("month", "month_incidents", F.inline(rows)).select(
+        "month", "risk_profile_id", "incident_count", "month_incidents",
+        (F.col("incident_count") / F.col("month_incidents")).alias("share"))
 
 
 def nearest_profile(records: DataFrame, model: ProfileModel, key: str) -> DataFrame:

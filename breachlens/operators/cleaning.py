@@ -27,16 +27,16 @@ CONFLICTING = "conflicting_versions"
 FIRST_VALID_YEAR, LAST_VALID_YEAR = 2015, 2030
 
 
-def latest_versions(incidents: DataFrame) -> DataFrame:
-    """One row per incident_id: its latest version and whether the rows with
-    the latest ``reported_at`` disagree (``conflicting``)."""
+def latest_versions(incidents: DataFrame, keys=("incident_id",)) -> DataFrame:
+    """One row per incident_id (or per value of other ``keys``): its latest version and
+    whether the rows with the latest ``reported_at`` disagree (``conflicting``)."""
     version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
-    agg = incidents.groupBy("incident_id").agg(
+    agg = incidents.groupBy(*keys).agg(
         F.max(F.struct(F.col("reported_at").alias("t"), version.alias("v"))).alias("hi"),
         F.min(F.struct((-F.unix_micros("reported_at")).alias("t"), version.alias("v"))).alias("lo"),
     )
     return agg.select(
-        "incident_id",
+        *keys,
         *[F.col(f"hi.v.{c}").alias(c) for c in VERSION_FIELDS],
         F.col("hi.t").alias("reported_at"),
         (~F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("conflicting"),
@@ -72,10 +72,11 @@ def failed_fields(normalised: DataFrame | None = None) -> Column:
     return F.array_compact(F.array(*[F.when(~checks[f], F.lit(f)) for f in RECORD_FIELDS]))
 
 
-def classify_incidents(incidents: DataFrame) -> DataFrame:
+def classify_incidents(incidents: DataFrame, keys=("incident_id",)) -> DataFrame:
     """Every distinct incident_id with its normalised latest version and the
-    reasons it is quarantined (empty when it is clean)."""
-    versions = normalise_version(latest_versions(incidents))
+    reasons it is quarantined (empty when it is clean).  More ``keys`` split an
+    incident's rows, say by month, and judge each part alone."""
+    versions = normalise_version(latest_versions(incidents, keys))
     reasons = F.when(F.col("conflicting"), F.array(F.lit(CONFLICTING))).otherwise(failed_fields())
     return versions.withColumn("reasons", reasons).drop("conflicting")
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.operators import analytics, cleaning, dashboard, profiles, requests, scoring
+from breachlens.operators import analytics, cleaning, dashboard, history, profiles, requests, scoring
 from breachlens.plans.warehouse import Warehouse
+from breachlens.session import path_exists
+from breachlens.sources.csv_tables import read_csv_tables, write_csv_table
 from breachlens.sources.requests import parse_requests as parse_request_bodies
 
 
@@ -399,7 +401,8 @@ def _checked_exports(spark: SparkSession, data_dir: str):
     from breachlens.sources.exports import check_records
     wh = _wh(spark, data_dir)
     checked, headers, flags = check_records(wh.raw("incident_exports"))
-    return wh.table("export_records", ["incident_exports"], lambda: checked), headers, flags
+    return wh.table("export_records", ["incident_exports"], lambda: checked,
+                    accepted=F.size("problems") == 0), headers, flags
 
 
 def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,10 +411,59 @@ def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     written to the workspace."""
     from breachlens.sources.exports import typed_rows
     checked, _, _ = _checked_exports(spark, data_dir)
-    return typed_rows(checked)
+    return typed_rows(checked.where("accepted"))
 
 
 def export_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from breachlens.sources.exports import export_summary, quarantined_records, typed_rows
     checked, headers, flags = _checked_exports(spark, data_dir)
-    return export_summary(flags, headers, typed_rows(checked), quarantined_records(checked))
+    return export_summary(flags, headers, typed_rows(checked.where("accepted")),
+                          quarantined_records(checked.where("NOT accepted")))
+
+
+# The incident history --------------------------------------------------------------------------
+
+def combine_incident_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned history of the feed, hand-entered corrections and export files.
+    Accepted and quarantined incidents are written to folders of their own."""
+    wh = _wh(spark, data_dir)
+    combined = wh.table(
+        "combined_incidents", ["incidents", "incident_corrections", "incident_exports"],
+        lambda: history.combine_sources(wh.raw("incidents").unionByName(wh.raw("incident_corrections")),
+                                        ingest_incident_exports(spark, data_dir)),
+        accepted=F.size("reasons") == 0)
+    return combined.where("accepted").select(*cleaning.CLEAN_COLUMNS, "source")
+
+
+def kpis_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.kpis_as_reported(_wh(spark, data_dir).raw("incidents"))
+
+
+def unify_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    spellings = wh.table("preferred_spellings", ["incidents"],
+                         lambda: history.preferred_spellings(wh.cleaned_incidents()))
+    return history.unify_spellings(wh.cleaned_incidents(), spellings)
+
+
+def profile_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from breachlens.models.clustering import profile_drift_by_month as drift
+    wh = _wh(spark, data_dir)
+    return drift(wh.cleaned_incidents(), wh.profile_model())
+
+
+def publish_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's three tables as CSV files and load them back by
+    path; returns the clustered incidents as loaded."""
+    wh = _wh(spark, data_dir)
+    tables = {
+        "cleaned_incidents": wh.cleaned_incidents(),
+        "clustered_incidents": wh.clustered_incidents().select(
+            *cleaning.CLEAN_COLUMNS, "risk_profile_id", "risk_profile_name"),
+        "cluster_profiles": build_risk_profiles(spark, data_dir),
+    }
+    folder = wh.path("dashboard_csv", ["incidents", "profile_assignments", "risk_profiles"])
+    for name, table in tables.items():
+        if not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            write_csv_table(table, f"{folder}/{name}")
+    return read_csv_tables(spark, folder, {name: t.schema for name, t in tables.items()})["clustered_incidents"]

@@ -12,7 +12,8 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachlens.session import job_dir, path_exists
 from breachlens.sources.tables import fingerprint, read_table, require_tables
@@ -45,15 +46,27 @@ class Warehouse:
     def folder(self, *parts: str) -> str:
         return job_dir(self.spark, "derived", *parts)
 
-    def table(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the derived table ``name``, building and writing it first if needed."""
+    def path(self, name: str, inputs: list[str]) -> str:
+        """Where output derived from the present state of the inputs lies."""
         self.require(*inputs)
-        path = self.folder(fingerprint(self.spark, self.data_dir, inputs), name)
+        return self.folder(fingerprint(self.spark, self.data_dir, inputs), name)
+
+    def table(self, name: str, inputs: list[str], build: Callable[[], DataFrame],
+              accepted: Column | None = None) -> DataFrame:
+        """Read the derived table ``name``, building and writing it first if needed.
+        Rows for which ``accepted`` holds and the others go to folders of their
+        own, so readers of one kind never scan the other."""
+        path = self.path(name, inputs)
         if path in self._frames:
             return self._frames[path]
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(path)
+            if accepted is None:
+                build().write.mode("overwrite").parquet(path)
+            else:
+                build().withColumn("accepted", accepted).write.partitionBy("accepted").mode("overwrite").parquet(path)
         frame = self.spark.read.parquet(path)
+        if accepted is not None:
+            frame = frame.withColumn("accepted", F.col("accepted").cast("boolean"))
         self._frames[path] = frame
         return frame
 
@@ -68,15 +81,16 @@ class Warehouse:
 
     def classified_incidents(self) -> DataFrame:
         from breachlens.operators.cleaning import classify_incidents
-        return self.table("classified_incidents", ["incidents"], lambda: classify_incidents(self.raw("incidents")))
+        return self.table("classified_incidents", ["incidents"], lambda: classify_incidents(self.raw("incidents")),
+                          accepted=F.size("reasons") == 0)
 
     def cleaned_incidents(self) -> DataFrame:
         from breachlens.operators.cleaning import cleaned_from_classified
-        return cleaned_from_classified(self.classified_incidents())
+        return cleaned_from_classified(self.classified_incidents().where("accepted"))
 
     def quarantined_incidents(self) -> DataFrame:
         from breachlens.operators.cleaning import quarantine_from_classified
-        return quarantine_from_classified(self.classified_incidents())
+        return quarantine_from_classified(self.classified_incidents().where("NOT accepted"))
 
     def clustered_incidents(self) -> DataFrame:
         from breachlens.operators.profiles import clustered_incidents
@@ -89,7 +103,8 @@ class Warehouse:
         from breachlens.operators.requests import validate_requests
         from breachlens.sources.requests import parse_requests
         return self.table("validated_requests", ["prediction_requests"],
-                          lambda: validate_requests(parse_requests(self.raw("prediction_requests"))))
+                          lambda: validate_requests(parse_requests(self.raw("prediction_requests"))),
+                          accepted=F.col("accepted"))
 
     # The trained resolution model ------------------------------------------------
 

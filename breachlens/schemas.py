@@ -103,6 +103,7 @@ MODEL_REGISTRY = T.StructType([
 
 TABLE_SCHEMAS = {
     "incidents": INCIDENTS,
+    "incident_corrections": INCIDENTS,
     "prediction_requests": PREDICTION_REQUESTS,
     "score_log": SCORE_LOG,
     "incident_exports": INCIDENT_EXPORTS,

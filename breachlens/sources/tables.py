@@ -34,6 +34,12 @@ def _status(spark: SparkSession, path: str):
     return int(summary.getLength()), int(status.getModificationTime())
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def require_tables(spark: SparkSession, data_dir: str, names) -> None:
     """Fail as a whole if any of the tables is missing."""
     missing = [n for n in names if _status(spark, table_path(data_dir, n)) is None]
@@ -58,10 +64,7 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_p
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jpath).isFile():
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
@@ -85,7 +88,15 @@ CODE_VERSION = _code_version()
 def fingerprint(spark: SparkSession, data_dir: str, names) -> str:
     """Short key of the tables' location, size and modification time and of
     the code version, used to reuse tables derived from them within a workspace."""
-    parts = [CODE_VERSION, data_dir.rstrip("/")]
-    for name in sorted(names):
-        parts.append(f"{name}:{_status(spark, table_path(data_dir, name))}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return _key(data_dir, [f"{name}:{_status(spark, table_path(data_dir, name))}" for name in sorted(names)])
+
+
+def stream_key(spark: SparkSession, data_dir: str, names) -> str:
+    """Like ``fingerprint``, but a folder stays the same input when files are
+    added to it, so a stream over it resumes."""
+    return _key(data_dir, [f"{name}:{_status(spark, path) if _is_file(spark, path) else 'folder'}"
+                           for name in sorted(names) for path in [table_path(data_dir, name)]])
+
+
+def _key(data_dir: str, tables: list[str]) -> str:
+    return hashlib.sha1("|".join([CODE_VERSION, data_dir.rstrip("/"), *tables]).encode()).hexdigest()[:16]

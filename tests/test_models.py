@@ -82,7 +82,7 @@ def test_split_depends_only_on_id(spark, small_dir):
 def test_cluster_laws(spark, small_dir):
     wh = Warehouse.of(spark, small_dir)
     model = wh.profile_model()
-    points, _, _ = clustering._points_with(wh.cleaned_incidents(), model)
+    points = clustering._points_with(wh.cleaned_incidents(), model, ["incident_id"])
     assigned = points.withColumn("k", clustering.nearest(model.centres, clustering.COORDINATES))
     means = {r.k: r for r in assigned.groupBy("k").agg(*[F.avg(c).alias(c) for c in clustering.COORDINATES]).collect()}
     assert sorted(means) == [0, 1, 2, 3]
