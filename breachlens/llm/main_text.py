@@ -12,7 +12,8 @@ Blocks under elements that never hold an article (menus, footers, forms, reader
 comments and the like) are settled beforehand; their edges become capacities of
 their neighbours.  Null and empty pages, and pages without content, give an empty
 text.  Broken markup is read as browsers do in the common cases: unclosed
-paragraphs and list items end where the next begins.
+paragraphs and list items end where the next begins, and an icon or button without
+an end tag hides nothing after it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|d
 HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RIGHTS = re.compile(r"©|\(c\) \d{4}|^copyright\b|all rights reserved", re.IGNORECASE)
 
-SKIPPED = frozenset("script style textarea title noscript template iframe object svg select button".split())
+#: Elements whose content is not read.  Without an end tag the first kind lasts to the end of the page.
+RAW = frozenset("script style textarea title".split())
+SKIPPED = RAW | frozenset("noscript template iframe object svg select button".split())
+SKIPPED_TAG = re.compile(f"<(/?)({'|'.join(sorted(SKIPPED - RAW))})\\b([^>]*)>", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -83,12 +87,30 @@ def outside_article(tag: str, attributes: str) -> bool:
     return not words.isdisjoint(OUTSIDE_HINTS) or bool(HIDDEN.search(attributes))
 
 
+def skipped_ends(page: str) -> dict[int, int]:
+    """Where skipped elements that have an end tag begin, and where they end."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {}
+    for found in SKIPPED_TAG.finditer(page):
+        tag = found.group(2).lower()
+        begins = begun.setdefault(tag, [])
+        if found.group(1):
+            if begins:
+                ends[begins.pop()] = found.end()
+        elif tag != "svg" or not found.group(3).endswith("/"):
+            if tag in ("button", "select"):
+                begins.clear()  # these cannot lie inside each other
+            begins.append(found.start())
+    return ends
+
+
 def blocks_of(page: str) -> list[Block]:
     """Blocks of text in page order, with white space already in order."""
     blocks: list[Block] = []
     stack = [Element("", False, False, 0, 0)]
     parts: list[str] = []
     linked = number = at = 0
+    ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
@@ -127,9 +149,12 @@ def blocks_of(page: str) -> list[Block]:
             close_block()
         if ending:
             end_element({tag})
-        elif tag in SKIPPED:
+        elif tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
+        elif tag in SKIPPED:
+            ends = skipped_ends(page) if ends is None else ends
+            at = ends.get(token.start(), at)
         elif tag not in VOID and not attributes.endswith("/"):
             if tag not in INLINE:
                 number += 1

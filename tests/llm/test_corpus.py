@@ -172,6 +172,15 @@ def test_main_text():
     assert [main_text.extract(page) for page in ("", "<p>", "<nav>a</nav>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg/><svg><path/></svg>", "<button>", "<object data=a>",
+                                  "<button><p>Second one stays too.<button>b</button>", "<object><object></object>a</object>"])
+def test_icons_and_unclosed_buttons_hide_nothing_after_them(icon):
+    text = main_text.extract(f"<article><p>The first part is here.</p>{icon}<p>The last part is here.</p></article>")
+    assert text.startswith("The first part is here.") and text.endswith("The last part is here.")
+    assert ("Second one stays too." in text) == ("Second" in icon)
+    assert main_text.extract("<p>This is read.</p><script>var hidden = 1; <p>This is not read.</p>") == "This is read."
+
+
 def test_minimum_cut_is_cheapest():
     draw = random.Random(4)
     for _ in range(100):
