@@ -8,9 +8,12 @@ are joined by edges that make it costly to label them differently.  A maximum
 flow finds the cheapest labelling: blocks that can still be reached from the
 source are content.
 
-Blocks under elements that never hold an article (menus, footers, forms, reader
-comments and the like) are settled beforehand; their edges become capacities of
-their neighbours.  Null and empty pages, and pages without content, give an empty
+Blocks under elements that never hold an article (menus, footers and the like) are
+settled beforehand; their edges become capacities of their neighbours.  Names such
+as "comments" or "has-sidebar" in a class or id, and forms, are only hints: they
+lower the evidence of the text inside.  A hint does not count around the page's
+article or main element, nor if hardly any text would be left without what it
+marks, as around a whole page.  Null and empty pages, and pages without content, give an empty
 text.  Broken markup is read as browsers do in the common cases: unclosed
 paragraphs and list items end where the next begins, and an icon or button without
 an end tag hides nothing after it.
@@ -46,10 +49,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no part of an article.
-OUTSIDE = frozenset("nav footer aside form menu dialog header".split())
+OUTSIDE = frozenset("nav footer aside menu dialog header".split())
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li blockquote pre td dd figcaption".split())
 INSIDE = frozenset("article main".split())
-#: Words in an element's class, id or role that mark what is not the article.
+#: Words in an element's class, id or role that hint at what is not the article.
 OUTSIDE_HINTS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent dialog disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter "
@@ -62,6 +65,10 @@ LIMITS = frozenset("ul ol dl table".split())
 
 #: Strength of the edges between neighbours on the page and under one parent.
 NEXT, SIBLING = 0.5, 1.0
+#: What a hint takes from a block's evidence.
+HINTED = 8.0
+#: A hint is dropped if it marks this many words, and this many times those outside all hints.
+LEAST_MARKED, MOSTLY = 20, 8
 
 
 class Element(NamedTuple):
@@ -70,6 +77,13 @@ class Element(NamedTuple):
     inside: bool
     number: int  # of the nearest element that is not inline
     parent: int  # of the one around that
+    mark: int  # the nearest mark around the text
+
+
+class Mark(NamedTuple):
+    """An article or main element, or one with a hint that it is no article."""
+    around: int
+    hint: str  # "name" if a whole name says so, "part" if only a part of one does, else empty
 
 
 class Block(NamedTuple):
@@ -78,13 +92,23 @@ class Block(NamedTuple):
     element: Element
 
 
-def outside_article(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE:
-        return True
+def hint_of(tag: str, attributes: str) -> str:
+    if tag == "form":
+        return "name"
     if not attributes or tag in INSIDE or tag in ("body", "html"):
-        return False
-    words = {word.lower() for found in HINTS.findall(attributes) for word in HINT_WORD.findall(" ".join(found))}
-    return not words.isdisjoint(OUTSIDE_HINTS) or bool(HIDDEN.search(attributes))
+        return ""
+    hint = ""
+    for name in " ".join(map(" ".join, HINTS.findall(attributes))).split():
+        words = {word.lower() for word in HINT_WORD.findall(name)}
+        if name == "hidden" or words and words <= OUTSIDE_HINTS:
+            return "name"
+        if not words.isdisjoint(OUTSIDE_HINTS):
+            hint = "part"
+    return hint
+
+
+def is_hidden(attributes: str) -> bool:
+    return bool(attributes and HIDDEN.search(attributes) and HIDDEN.search(HINTS.sub("", attributes)))
 
 
 def skipped_ends(page: str) -> dict[int, int]:
@@ -104,10 +128,12 @@ def skipped_ends(page: str) -> dict[int, int]:
     return ends
 
 
-def blocks_of(page: str) -> list[Block]:
-    """Blocks of text in page order, with white space already in order."""
+def blocks_of(page: str) -> tuple[list[Block], list[Mark]]:
+    """Blocks of text in page order, with white space already in order, and the
+    marks around them."""
     blocks: list[Block] = []
-    stack = [Element("", False, False, 0, 0)]
+    marks = [Mark(0, "")]
+    stack = [Element("", False, False, 0, 0, 0)]
     parts: list[str] = []
     linked = number = at = 0
     ends: dict[int, int] | None = None
@@ -163,11 +189,50 @@ def blocks_of(page: str) -> list[Block]:
                     end_element(ENDS[tag], LIMITS)
             above = stack[-1]
             place = (above.number, above.parent) if tag in INLINE else (number, above.number)
-            stack.append(Element(tag, above.outside or outside_article(tag, attributes),
-                                 above.inside or tag in INSIDE, *place))
+            mark, hint = above.mark, hint_of(tag, attributes)
+            if hint or tag in INSIDE:
+                marks.append(Mark(mark, hint))
+                mark = len(marks) - 1
+            stack.append(Element(tag, above.outside or tag in OUTSIDE or is_hidden(attributes),
+                                 above.inside or tag in INSIDE, *place, mark))
     add(page[at:])
     close_block()
-    return blocks
+    return blocks, marks
+
+
+def doubtful(blocks: list[Block], marks: list[Mark]) -> list[int]:
+    """For each mark the outermost hint that counts for the text in it, or 0."""
+    own = [0] * len(marks)
+    for block in blocks:
+        if not block.element.outside and block.linked < 0.5:
+            own[block.element.mark] += block.text.count(" ") + 1
+    words = list(own)
+    for number in range(len(marks) - 1, 0, -1):
+        words[marks[number].around] += words[number]
+    # reader comments and teasers can be article elements too, but are shorter than the article
+    longest = max((count for count, mark in zip(words[1:], marks[1:]) if not mark.hint), default=0)
+    in_article, named = [False] * len(marks), [False] * len(marks)
+    for number, mark in enumerate(marks[1:], 1):
+        in_article[number] = in_article[mark.around] or not mark.hint
+        named[number] = mark.hint == "name" or bool(mark.hint) and named[mark.around]
+    elsewhere = sum(count for count, inside in zip(own, in_article) if not inside)
+    dropped: set[int] = set()
+    while True:
+        hints = [0] * len(marks)
+        held = [0] * len(marks)
+        for number, mark in enumerate(marks):
+            if mark.hint:
+                hints[number] = hints[mark.around] or (0 if number in dropped else number)
+            elif number and 2 * words[number] < max(longest, elsewhere if named[mark.around] else 0):
+                hints[number] = hints[mark.around]
+            held[hints[number]] += own[number]
+        wide = [number for number in range(1, len(marks)) if held[number] >= max(LEAST_MARKED, MOSTLY * held[0])]
+        if not wide:
+            return hints
+        widest = max(wide, key=lambda number: (marks[number].hint == "part", held[number]))
+        # with it go the hints on elements that hold almost the same text
+        dropped.update(number for number, hint in enumerate(hints)
+                       if hint == widest and 20 * words[number] >= 19 * words[widest])
 
 
 def evidence(block: Block, has_article: bool) -> float:
@@ -228,16 +293,18 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
 
 def extract(page: str) -> str:
     """The page's article: its blocks in order, one on a line."""
-    blocks = blocks_of(page)
+    blocks, marks = blocks_of(page)
+    hints = doubtful(blocks, marks)
+    doubted = [hints[block.element.mark] > 0 for block in blocks]
     open_blocks = [place for place, block in enumerate(blocks) if not block.element.outside]
     node = {place: number for number, place in enumerate(open_blocks)}
-    has_article = any(blocks[place].element.inside for place in open_blocks)
-    costs = [evidence(blocks[place], has_article) for place in open_blocks]
+    has_article = any(blocks[place].element.inside and not doubted[place] for place in open_blocks)
+    costs = [evidence(blocks[place], has_article) - HINTED * doubted[place] for place in open_blocks]
     edges: list[tuple[int, int, float]] = []
     last_under: dict[int, int] = {}
     for place, block in enumerate(blocks):
         sibling = last_under.get(block.element.parent)
-        if place in node and sibling in node:
+        if place in node and sibling in node and doubted[place] == doubted[sibling]:
             edges.append((node[sibling], node[place], SIBLING))
         if place in node and place - 1 in node:
             edges.append((node[place - 1], node[place], NEXT))

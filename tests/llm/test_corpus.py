@@ -172,6 +172,18 @@ def test_main_text():
     assert [main_text.extract(page) for page in ("", "<p>", "<nav>a</nav>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">', '<div class="layout has-sidebar">', "<form>",
+                                    '<form id="form1"><div class="page footer-fixed"><div id="with-comments">'])
+def test_names_around_the_whole_page_do_not_hide_its_article(around):
+    # made-up article and reader comments
+    article = [f"Paragraph {number} tells of the {prose(number, 20)}." for number in range(5)]
+    page = "".join(f"<p>{text}</p>" for text in article)
+    comments = '<section id="comments">' + "<article><p>I liked reading this very much.</article>" * 9 + "</section>"
+    for inner in (page, f"<article>{page}</article>", f"<main><div class='has-ads'>{page}</div></main>"):
+        for text in (f"{around}{inner}{comments}", f"{around}{inner}</div></form>{comments}"):
+            assert main_text.extract(f"<body><nav>Menu</nav>{text}</body>") == "\n".join(article)
+
+
 @pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg/><svg><path/></svg>", "<button>", "<object data=a>",
                                   "<button><p>Second one stays too.<button>b</button>", "<object><object></object>a</object>"])
 def test_icons_and_unclosed_buttons_hide_nothing_after_them(icon):
