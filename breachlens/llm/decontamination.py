@@ -15,6 +15,11 @@ half the words of the item's answer, or, without one, of its rarest words.  So
 paraphrases with some words changed, added or left out are found.  Documents that
 lack the answers of all items can hold no leak and are left out of the comparison.
 
+The words around a short item hide it from a comparison of whole passages.  So items
+shorter than a passage are also sought as quotes: wherever a document has at least
+``QUOTED`` of an item's words close together, the common subsequence is taken there.
+This leaves no verbatim copy out, whatever the size of the benchmark.
+
 The benchmark is a stated set of queries, taken ``ITEMS`` at a time.  Only its own
 words matter to any of the steps, so each document is read once for each set and
 kept as the places of those words.  Items under ``LEAST_WORDS`` words cannot be told
@@ -40,6 +45,8 @@ HALF = PASSAGE // 2
 LEAST_WORDS = 5
 COSINE = 0.5
 COMMON = 0.6
+#: Share of a short item's words that a quote has; fewer could meet by chance.
+QUOTED = 0.75
 RANK = 96
 #: Words share this many weights at most, which bounds what is broadcast.
 TERMS = 1 << 15
@@ -73,6 +80,46 @@ class Query:
         self.answer_terms = np.array([term for own in self.answers for term in sorted(own)], np.int64)
         self.answer_edges = np.cumsum([0, *map(len, self.answers)])
 
+        self.quotable = np.array([number for number, own in enumerate(self.items)
+                                  if LEAST_WORDS <= len(own) < PASSAGE], np.int64)
+        lengths = np.array([len(self.items[number]) for number in self.quotable], np.int64)
+        self.quote_terms = np.concatenate([np.zeros(0, np.int64), *[self.items[number] for number in self.quotable]])
+        self.quote_starts = np.cumsum(lengths) - lengths
+        self.quote_needs = np.ceil(QUOTED * lengths).astype(np.int64)
+
+    def quotes(self, places: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Short items quoted in a document, with the share of their words in common."""
+        if not len(self.quotable) or not len(terms):
+            return
+        held = np.zeros(len(self.terms), np.uint8)
+        held[terms] = 1
+        counts = np.add.reduceat(held[self.quote_terms], self.quote_starts, dtype=np.int64)
+        for number in np.flatnonzero(counts >= self.quote_needs).tolist():
+            item, need = int(self.quotable[number]), int(self.quote_needs[number])
+            own, answer = self.items[item], self.answers[item]
+            if 2 * sum(held[term] for term in answer) < len(answer):
+                continue
+            at = places[np.isin(terms, own)]
+            width = len(own) + len(own) // 4
+            last = at[need - 1:]
+            starts = at[:len(last)][last - at[:len(last)] < width]
+            best, after = 0.0, -1
+            for start in starts.tolist():
+                if start >= after:
+                    after = start + width
+                    best = max(best, self.common_share(item, places, terms, start, after + width))
+            if best >= QUOTED:
+                yield item, best
+
+    def common_share(self, item: int, places: np.ndarray, terms: np.ndarray, start: int, end: int) -> float:
+        """Share of the item's words in common with a stretch of text; 0 without the answer in or near it."""
+        first, last, near, far = np.searchsorted(places, [start, end, start - PASSAGE, end + PASSAGE])
+        answer = self.answers[item]
+        if 2 * len(answer.intersection(terms[near:far].tolist())) < len(answer):
+            return 0.0
+        length = len(self.items[item])
+        return common_length(self.bits[item], length, terms[first:last].tolist()) / length
+
     def answered(self, terms: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """For each document and item, whether the whole document has half the answer's words."""
         held = np.zeros((len(edges) - 1, max(1, len(self.terms))), bool)
@@ -252,6 +299,10 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
                             span = slice(edges[pair[0]], edges[pair[0] + 1])
                             found[pair] = max(found.get(pair, 0.0), common_share(
                                 asked, pair[1], places[span], terms[span], int(half[first + row]) * HALF))
+            for document in np.flatnonzero(answered.any(1)).tolist():
+                span = slice(edges[document], edges[document + 1])
+                for item, share in asked.quotes(places[span], terms[span]):
+                    found[document, item] = max(found.get((document, item), 0.0), share)
             leaks = [(document, item, share) for (document, item), share in found.items() if share >= COMMON]
             rows = pa.array([document for document, _, _ in leaks], pa.int64())
             yield pa.RecordBatch.from_arrays(

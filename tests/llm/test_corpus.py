@@ -229,6 +229,25 @@ def test_paraphrased_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(frame.where("false"), benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_among_many(spark, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text").collect()
+    split = [batches.words_of((row["text"] or "").encode()) for row in rows]
+    texts = [[word.decode() for word in words] for words in split if len(words) > 60]
+    draw = random.Random(7)
+
+    def passage(length):
+        words = draw.choice(texts)
+        start = draw.randrange(len(words) - length)
+        return " ".join(words[start:start + length])
+
+    items = [(number, passage(5 + number % 6 if number < 100 else 30)) for number in range(2000)]
+    docs = [(number, f"{passage(40 + number % 17)} {items[number][1]} {passage(50)}") for number in range(100)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    shares = {(row["id"], row["item_id"]): row["common_share"] for row in found}
+    assert [number for number in range(100) if shares.get((number, number)) != 1] == []
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def capture(number, kind, day, etag, url="http://www.A.com/x/?utm_source=q#top", body=None):
         return (number, kind, url, f"2024-01-{day:02} 10:00:00", 200, [("ETag", etag), ("Length", kind)], body)
