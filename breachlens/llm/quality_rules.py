@@ -3,15 +3,15 @@
 Every text is measured once (words, symbols, repeated lines and windows,
 stuttered words, capitals).  Four of these shares are rules: a text fails a
 rule if its share exceeds the cutoff of its stratum (its language).  Cutoffs
-come from labelled texts.  For each rule and stratum, a chain of ever stricter
-cutoffs is tested on the good texts: a cutoff is certified while the exact
-(Clopper-Pearson) upper bound of its false-rejection rate stays within the
-rule's part of ``max_false_rejection``.  A chain stops at its first failure, so
-only the number of chains needs correcting for, which a Bonferroni share of
-``error`` does.  With probability 1 - ``error``, no stratum loses more than
-``max_false_rejection`` of its good texts to the learnt rules.  Among certified
-cutoffs the one that best separates bad from good texts is taken; a stratum
-with too few good texts to certify anything keeps its texts.
+come from labelled texts.  For each stratum, one chain of ever stricter joint
+cutoffs for all rules is laid out from its bad and unlabelled texts, and tested on
+the good ones: a step is certified while the exact (Clopper-Pearson) upper bound of
+its false-rejection rate stays within ``max_false_rejection``.  A chain stops at its
+first failure, so only the number of strata needs correcting for, which a Bonferroni
+share of ``error`` does.  With probability 1 - ``error``, no stratum loses more than
+``max_false_rejection`` of its good texts to the learnt rules.  Among certified steps
+the one that best separates bad from good texts is taken; a stratum with too few good
+texts to certify anything (under 217 with four strata) is judged by the fixed rules alone.
 
 Null texts have no words.  Rows with a null language form a stratum of their
 own.  Repeated rows are judged alike.  An empty table gives an empty result.
@@ -124,7 +124,7 @@ def upper_bound(failures: int, trials: int, error: float) -> float:
 
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, error: float) -> float:
     """A certified cutoff from the numbers of good and bad texts in each bin of
-    the share; 1.0, which rejects nothing, if none is certified or useful.
+    the share or rank; 1.0, which rejects nothing, if none is certified or useful.
 
     Equally good cutoffs lie between the two groups; the middle one is taken."""
     n_good, n_bad = int(good.sum()), int(bad.sum())
@@ -141,26 +141,68 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, error: float)
     return (sorted(cuts)[len(cuts) // 2] - 1) / GRID
 
 
+def chain_of_cutoffs(bad: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """Steps (rule, lowest rejected bin), each the one that catches most bad texts
+    for the unlabelled ones it rejects.  Takes the numbers of texts by rule and bin."""
+    caught, lost = (np.pad(counts[:, ::-1].cumsum(1)[:, ::-1], ((0, 0), (0, 1))) for counts in (bad, other))
+    cuts = np.full(len(bad), GRID + 1)
+    rules, steps = np.arange(len(bad)), []
+    while len(steps) < GRID:
+        gain, loss = (sums - sums[rules, cuts][:, None] for sums in (caught, lost))
+        worth = np.where(gain > 0, gain / (np.maximum(loss, 0) + 1), 0)
+        worth[:, 0] = 0  # a share of nothing breaks no rule
+        rule, back = np.unravel_index(np.argmax(worth[:, ::-1]), worth.shape)
+        cut = worth.shape[1] - 1 - int(back)
+        if worth[rule, cut] <= 0:
+            break
+        cuts[rule] = cut
+        steps.append((int(rule), cut))
+    return steps
+
+
 def learn_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02,
                   error: float = 0.05) -> dict[str | None, dict[str, float]]:
     """Cutoffs by stratum and rule from all labelled documents.
 
-    Only the histograms reach the driver: at most GRID + 1 bins for each rule,
-    label and stratum.  ``labels`` has ``doc_id`` and ``quality`` (1 is good)."""
+    Only histograms reach the driver: at most GRID + 1 bins for each rule, label
+    and stratum.  ``labels`` has ``doc_id`` and ``quality`` (1 is good).  The good
+    texts take no part in laying out the chain that they test."""
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").alias("key")).agg(
         F.min("quality").alias("good"))
-    shares = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.ceil(F.least(F.col(rule), F.lit(1.0)) * GRID).cast("int").alias("bin"))
-        for rule in RULES])).alias("share")
-    bins = (measures.join(marks, "key").select("stratum", "good", shares)
-            .groupBy("stratum", "good", "share.rule", "share.bin").count().collect())
+    binned = measures.join(marks, "key", "left").select("stratum", "good", F.array(*[
+        F.ceil(F.least(F.col(rule), F.lit(1.0)) * GRID).cast("int") for rule in RULES]).alias("bins"))
+    counts = (binned.where("good is null or good = 0").select("stratum", "good", F.posexplode("bins").alias("rule", "bin"))
+              .groupBy("stratum", "good", "rule", "bin").count().collect())
     tables: dict = {}
-    for row in bins:
-        by_label = tables.setdefault(row["stratum"], {}).setdefault(row["rule"], np.zeros((2, GRID + 1), np.int64))
-        by_label[row["good"], row["bin"]] += row["count"]
-    chains = max(1, len(RULES) * len(tables))
-    return {stratum: {rule: choose_cutoff(table[1], table[0], max_false_rejection / len(RULES), error / chains)
-                      for rule, table in rules.items()} for stratum, rules in tables.items()}
+    for row in counts:
+        table = tables.setdefault(row["stratum"], np.zeros((2, len(RULES), GRID + 1), np.int64))
+        table[int(row["good"] is None), row["rule"], row["bin"]] += row["count"]
+    chains = {stratum: chain_of_cutoffs(*table) for stratum, table in tables.items()}
+    chains = {stratum: steps for stratum, steps in chains.items() if steps}
+    if not chains:
+        return {}
+    # a text's rank is the higher, the earlier in the chain it is rejected
+    ranks = []
+    for stratum, steps in chains.items():
+        own = np.zeros((len(RULES), GRID + 1), np.int64)
+        for number, (rule, cut) in reversed(list(enumerate(steps))):
+            own[rule, cut:] = GRID - number
+        ranks.append((stratum, own.tolist()))
+    ranked = measures.sparkSession.createDataFrame(ranks, "name string, ranks array<array<int>>")
+    rank = F.greatest(*[F.col("ranks")[rule][F.col("bins")[rule]] for rule in range(len(RULES))])
+    tested = (binned.where("good is not null").join(ranked, F.col("stratum").eqNullSafe(F.col("name")))
+              .groupBy("stratum", "good", rank.alias("rank")).count().collect())
+    found = {stratum: np.zeros((2, GRID + 1), np.int64) for stratum in chains}
+    for row in tested:
+        found[row["stratum"]][row["good"], row["rank"]] += row["count"]
+    cutoffs = {}
+    for stratum, steps in chains.items():
+        bad, good = found[stratum]
+        lowest = choose_cutoff(good, bad, max_false_rejection, error / len(chains))
+        cutoffs[stratum] = {rule: 1.0 for rule in RULES}
+        for rule, cut in steps[:GRID - round(lowest * GRID)]:
+            cutoffs[stratum][RULES[rule]] = (cut - 1) / GRID
+    return cutoffs
 
 
 def base_failed():
@@ -189,7 +231,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
 
     Cutoffs are learnt from narrow measures, then each document is measured
     where it is read, so no text is shuffled."""
-    cutoffs = learn_cutoffs(measured(docs, key, stratum), labels)
+    cutoffs = learn_cutoffs(written(measured(docs, key, stratum), "quality_measures"), labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

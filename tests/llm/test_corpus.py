@@ -125,6 +125,23 @@ def test_quality_measures_and_bounds(odd, labels):
     assert quality_rules.keep_good_documents(odd, labels).columns == odd.columns
 
 
+def test_three_hundred_good_texts_certify_joint_cutoffs(spark):
+    draw = np.random.default_rng(5)
+    rows, marks = [], []
+    for number in range(1000):
+        bad = number % 10 == 0
+        shares = draw.uniform(0, 0.1, 4)
+        shares[number // 10 % 2] += 0.5 * bad
+        rows.append((number, "small" if number < 700 else "tiny", *shares.tolist()))
+        if number < 350 or number >= 900:
+            marks.append((number, int(not bad)))
+    measures = spark.createDataFrame(rows, "key long, stratum string, " + ", ".join(
+        f"{rule} double" for rule in quality_rules.RULES))
+    cutoffs = quality_rules.learn_cutoffs(measures, spark.createDataFrame(marks, "doc_id long, quality int"))
+    assert all(0.1 <= cutoffs["small"][rule] <= 0.51 for rule in quality_rules.RULES[:2])
+    assert set(cutoffs["tiny"].values()) == {1.0}  # 90 good texts certify nothing
+
+
 def test_classifier_learns_an_interaction():
     draw = np.random.default_rng(0)
     features = draw.random((4000, 3))
