@@ -30,8 +30,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +67,26 @@ def doubles(rows: np.ndarray) -> pa.Array:
 
 
 def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
-    """The leading principal directions of all vectors, scaled to length one, as columns."""
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([doubles(unit_rows(matrix(batch.column("vector"), width)))], ["unit"])
+    """The leading principal directions of all vectors, scaled to length one, as columns.
 
-    units = map_batches(vectors.select("vector"), run, "unit array<double>").select(array_to_vector("unit").alias("unit"))
-    return PCA(k=min(DIRECTIONS, width), inputCol="unit", outputCol="leading").fit(units).pc.toArray()
+    Each task adds up the products of its vectors' components, and the sums are added up
+    for each component, so only a matrix of the vectors' width comes back."""
+    def products(batches):
+        total = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            units = np.pad(unit_rows(matrix(batch.column("vector"), width)), ((0, 0), (0, 1)), constant_values=1.0)
+            total += units.T @ units
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width + 1)), doubles(total)], ["component", "sums"])
+
+    def added(table: pa.Table) -> pa.Table:
+        return pa.table({"component": table.column("component")[:1],
+                         "sums": doubles(matrix(table.column("sums"), width + 1).sum(axis=0, keepdims=True))})
+
+    schema = "component long, sums array<double>"
+    rows = map_batches(vectors.select("vector"), products, schema).groupBy("component").applyInArrow(added, schema)
+    total = np.array([row["sums"] for row in sorted(rows.collect())])
+    means = total[-1, :-1] / total[-1, -1]
+    return np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(means, means))[1][:, ::-1][:, :DIRECTIONS]
 
 
 def projected(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
