@@ -335,6 +335,13 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("request_id", "predicted_resolution_hours", "predicted_resolution_days", "model", "unit")
 
 
+def find_similar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five past incidents most like each accepted request, with their true resolution times."""
+    from breachlens.operators.neighbours import find_similar_incidents as find
+    wh = _wh(spark, data_dir)
+    return find(requests.build_request_features(wh.validated_requests()), wh.cleaned_incidents())
+
+
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     from breachlens.models.resolution import category_vocabulary as vocabulary
     wh = _wh(spark, data_dir)
