@@ -10,13 +10,15 @@ at every split.  Encoder and selector are fitted on the training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from breachlens.operators.cleaning import unpivot_categories
 from breachlens.operators.requests import record_features
@@ -65,8 +67,8 @@ def category_vocabulary(cleaned: DataFrame) -> DataFrame:
 
 
 def build_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__index", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORY_FIELDS]
+    indexer = StringIndexer(inputCols=CATEGORY_FIELDS, outputCols=[f"{c}__index" for c in CATEGORY_FIELDS],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}__index" for c in CATEGORY_FIELDS],
                             outputCols=[f"{c}__onehot" for c in CATEGORY_FIELDS], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}__onehot" for c in CATEGORY_FIELDS] + NUMERIC_FEATURES,
@@ -78,19 +80,18 @@ def build_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, predictionCol="raw_prediction",
                                    numTrees=params.num_trees, maxDepth=params.max_depth,
                                    featureSubsetStrategy="all", seed=params.seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, selector, forest])
+    return Pipeline(stages=[indexer, encoder, assembler, selector, forest])
 
 
 def candidate_feature_names(model: PipelineModel) -> list[str]:
     """Names of the encoded features in vector order: 'field=value' per slot, then the numeric features."""
-    names = []
-    for stage, field in zip(model.stages[:len(CATEGORY_FIELDS)], CATEGORY_FIELDS):
-        names.extend(f"{field}={label}" for label in stage.labels)
+    names = [f"{field}={label}" for field, labels in zip(CATEGORY_FIELDS, model.stages[0].labelsArray)
+             for label in labels]
     return names + list(NUMERIC_FEATURES)
 
 
 def selected_indices(model: PipelineModel) -> list[int]:
-    return list(model.stages[len(CATEGORY_FIELDS) + 2].selectedFeatures)
+    return list(model.stages[-2].selectedFeatures)
 
 
 def forest_of(model: PipelineModel):
@@ -105,12 +106,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return out.drop(*helpers)
 
 
-def accuracy(scored: DataFrame, prediction: str = "raw_prediction") -> DataFrame:
-    e = F.col(prediction) - F.col(LABEL)
+def accuracy(scored: DataFrame, *more: Column) -> DataFrame:
+    """Errors of the raw predictions, with ``more`` aggregates beside them."""
+    e = F.col("raw_prediction") - F.col(LABEL)
     sst = F.var_pop(LABEL) * F.count(F.lit(1))
     return scored.agg(
         F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-        F.when(sst != 0, 1 - F.sum(e * e) / sst).alias("r2"))
+        F.when(sst != 0, 1 - F.sum(e * e) / sst).alias("r2"), *more)
 
 
 @dataclass
@@ -121,9 +123,16 @@ class TrainedModel:
     model_id: str
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows evenly to all cores.  Every level of the forest waits for the slowest
+    part of the rows, and small tables would otherwise lie in very few parts."""
+    parts = max(frame.sparkSession.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
+    return frame.repartition(parts, "incident_id")
+
+
 def train(frame: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, dict]:
     """Fit on the training rows; evaluate raw predictions on the test rows."""
-    train_rows = frame.where(F.col("split") == "train").persist()
+    train_rows = spread(frame.where(F.col("split") == "train")).persist()
     test_rows = frame.where(F.col("split") == "test")
     model = build_pipeline(params).fit(train_rows)
     result = accuracy(score(model, test_rows)).collect()[0]
@@ -135,6 +144,33 @@ def train(frame: DataFrame, params: ForestParams = ForestParams()) -> tuple[Pipe
     return model, metrics
 
 
+FUTURE_YEARS = ("test_year int, training_rows bigint, testing_rows bigint, rmse double, mae double, r2 double, "
+                "baseline_rmse double")
+
+
+def evaluate_year(frame: DataFrame, year: int, params: ForestParams = ForestParams()) -> Row:
+    """Fit encoder, selector and forest on the labelled incidents before ``year`` and
+    test them on those of ``year``.  The baseline predicts the mean training label."""
+    own_year = F.col("years_since_2015") + 2015
+    earlier = spread(frame.where(own_year < year)).persist()
+    known = earlier.agg(F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("mean")).first()
+    scored = score(build_pipeline(params).fit(earlier), frame.where(own_year == year))
+    miss = F.col(LABEL) - F.lit(known["mean"])
+    result = accuracy(scored, F.sqrt(F.avg(miss * miss)).alias("baseline_rmse")).first()
+    earlier.unpersist()
+    return Row(test_year=year, training_rows=known["rows"], testing_rows=result["rows"], rmse=result["rmse"],
+               mae=result["mae"], r2=result["r2"], baseline_rmse=result["baseline_rmse"])
+
+
+def evaluate_on_future_years(frame: DataFrame, params: ForestParams = ForestParams(), parallelism: int = 4) -> list[Row]:
+    """``evaluate_year`` for each year with labelled incidents but the first.  A few
+    years are fitted at once, since small forests leave cores idle between levels."""
+    years = sorted(row[0] + 2015 for row in frame.select("years_since_2015").distinct().collect())
+    fit = inheritable_thread_target(frame.sparkSession)(lambda year: evaluate_year(frame, year, params))
+    with ThreadPoolExecutor(parallelism) as pool:
+        return list(pool.map(fit, years[1:]))
+
+
 def metadata_record(metrics: dict, params: ForestParams, source_data: str) -> dict:
     """The ten-key metadata published with a model."""
     return {

@@ -288,6 +288,12 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy(score(trained.pipeline, test_rows))
 
 
+def evaluate_on_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models of the years before predict each year's resolution times."""
+    from breachlens.models.resolution import FUTURE_YEARS, evaluate_on_future_years as evaluate
+    return spark.createDataFrame(evaluate(_wh(spark, data_dir).training_frame()), FUTURE_YEARS)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from breachlens.models.resolution import feature_importance as importances
     trained = _wh(spark, data_dir).resolution_model()

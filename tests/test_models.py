@@ -72,6 +72,37 @@ def test_importances_and_selection(spark, small_dir):
     assert abs(len(chosen) - 0.6 * len(sel)) <= 1
 
 
+def test_a_year_is_judged_by_earlier_years_only(spark, small_dir, monkeypatch):
+    fitted = {}
+    build = resolution.build_pipeline
+
+    class Recorded:
+        def __init__(self, params):
+            self.pipeline = build(params)
+
+        def fit(self, rows):
+            last = rows.agg(F.max("years_since_2015")).first()[0] + 2015
+            fitted[last] = self.pipeline.fit(rows)
+            return fitted[last]
+
+    monkeypatch.setattr(resolution, "build_pipeline", Recorded)
+    frame = Warehouse.of(spark, small_dir).training_frame().where("years_since_2015 in (0, 1, 3)")
+    # a made-up attack that first occurs in 2018, the last year here
+    frame = frame.withColumn("attack_type", F.when(F.col("years_since_2015") == 3, "Voice cloning")
+                             .otherwise(F.col("attack_type")))
+    rows = resolution.evaluate_on_future_years(frame, resolution.ForestParams(num_trees=3, max_depth=3))
+    assert [row["test_year"] for row in rows] == [2016, 2018] and sorted(fitted) == [2015, 2016]
+    assert not any("Voice cloning" in name for model in fitted.values()
+                   for name in resolution.candidate_feature_names(model))
+    assert rows[1]["training_rows"] == rows[0]["training_rows"] + rows[0]["testing_rows"]
+    labels = {year: [row[0] for row in frame.where(F.col("years_since_2015") == year - 2015)
+                     .select("resolution_time_hours").collect()] for year in (2015, 2016)}
+    mean = sum(labels[2015]) / len(labels[2015])
+    assert math.isclose(rows[0]["baseline_rmse"], math.sqrt(
+        sum((label - mean) ** 2 for label in labels[2016]) / len(labels[2016])), rel_tol=1e-9)
+    assert all(row["rmse"] >= row["mae"] >= 0 for row in rows)
+
+
 def test_split_depends_only_on_id(spark, small_dir):
     a = {r.incident_id: r.split for r in jobs.split_train_test(spark, small_dir).collect()}
     b = {r.incident_id: r.split for r in jobs.split_train_test(spark, small_dir).repartition(7).collect()}

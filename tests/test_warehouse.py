@@ -16,7 +16,7 @@ from breachlens.session import RUN_KEY, read_text, write_text
 
 def test_replaced_input_and_new_run_give_new_tables(spark, data_root, scratch):
     folder = os.path.join(scratch, "tables")
-    shutil.copytree(os.path.join(data_root, "sf0.001"), folder)
+    shutil.copytree(os.path.join(data_root, "sf0.001"), folder, copy_function=shutil.copyfile)
     before = jobs.clean_incidents(spark, folder).count()
     incidents = spark.read.parquet(os.path.join(data_root, "sf0.001", "incidents.parquet"))
     incidents.limit(50).toPandas().to_parquet(os.path.join(folder, "incidents.parquet"), coerce_timestamps="us")
