@@ -47,6 +47,15 @@ def build_risk_profiles(clustered: DataFrame) -> DataFrame:
     ))
 
 
+def published_profiles(profiles: DataFrame, clustered: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The profile summary with what readers of the published table see beside it: the
+    description, the latest incident year and the mean resolution hours."""
+    figures = clustered.where(F.col("risk_profile_id").isNotNull()).groupBy("risk_profile_id").agg(
+        F.max("year").alias("latest_year"), F.avg("resolution_time_hours").alias("avg_resolution_time_hours"))
+    return profiles.join(catalogue.select("risk_profile_id", "description"), "risk_profile_id", "left").join(
+        figures, "risk_profile_id")
+
+
 def profile_impact(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("risk_profile_name").isNotNull()).select(
         "risk_profile_name", "avg_financial_loss_million", "avg_affected_users", "incident_count",

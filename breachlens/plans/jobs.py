@@ -17,6 +17,7 @@ from breachlens.plans.warehouse import Warehouse
 from breachlens.session import path_exists
 from breachlens.sources.csv_tables import read_csv_tables, write_csv_table
 from breachlens.sources.requests import parse_requests as parse_request_bodies
+from breachlens.sources.tables import count_readable
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -59,21 +60,18 @@ def incident_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard ---------------------------------------------------------------------------
 
 def load_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three dashboard tables for reuse, failing as a whole if any
-    source is missing; returns each table's row count."""
+    """Load the three dashboard tables for reuse; returns each table's row count.
+    Every value of every table is read first, so a missing or damaged source fails the
+    load before anything is served."""
     wh = _wh(spark, data_dir)
     wh.require("incidents", "profile_assignments", "risk_profiles")
     tables = {
+        "risk_profiles": wh.raw("risk_profiles"),
         "cleaned_incidents": wh.cleaned_incidents(),
         "clustered_incidents": wh.clustered_incidents(),
-        "risk_profiles": wh.raw("risk_profiles"),
     }
-    counts = [t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, t in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame([(name, count_readable(table)) for name, table in tables.items()],
+                                 "table_name string, row_count bigint")
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,3 +478,15 @@ def publish_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         if not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
             write_csv_table(table, f"{folder}/{name}")
     return read_csv_tables(spark, folder, {name: t.schema for name, t in tables.items()})["clustered_incidents"]
+
+
+def load_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the profile table with a few columns more than its readers declare, and
+    load it back whole."""
+    wh = _wh(spark, data_dir)
+    profiles_built = build_risk_profiles(spark, data_dir)
+    folder = wh.path("profile_csv", ["incidents", "profile_assignments", "risk_profiles"])
+    if not path_exists(spark, f"{folder}/cluster_profiles/_SUCCESS"):
+        write_csv_table(profiles.published_profiles(profiles_built, wh.clustered_incidents(), wh.raw("risk_profiles")),
+                        f"{folder}/cluster_profiles")
+    return read_csv_tables(spark, folder, {"cluster_profiles": profiles_built.schema})["cluster_profiles"]

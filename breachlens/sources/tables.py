@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachlens.schemas import TABLE_SCHEMAS
 
@@ -56,6 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def count_readable(table: DataFrame) -> int:
+    """The number of rows, after every value was read; a damaged file raises."""
+    values = F.bit_xor(F.xxhash64(*[F.col(name) for name in table.columns]))
+    return table.agg(F.count(F.lit(1)), values).first()[0]
+
+
 def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream: every Parquet file that appears under
     ``<data_dir>/<name>.parquet`` (or the file itself) becomes input."""
