@@ -3,12 +3,11 @@
 The feed repeats incidents: exact re-deliveries and corrected versions with a
 later ``reported_at``.  ``classify_incidents`` reduces it to one row per
 incident_id with one aggregation keyed by incident_id.  The aggregate keeps,
-per id, the greatest and the smallest full row among those with the latest
-``reported_at`` (ordered as ``(reported_at, row)`` and ``(-reported_at,
-row)``); the two differ exactly when the latest rows disagree.  Both are
-plain ``max``/``min`` aggregates, so Spark combines them map-side and an
-incident delivered millions of times costs one row per map task in the
-shuffle.
+per id, the greatest row among those with the latest ``reported_at``, and the
+greatest and smallest digest of their values; the two differ exactly when the
+latest rows disagree.  All are plain ``max``/``min`` aggregates, so Spark combines
+them map-side and an incident delivered millions of times costs one row per map
+task in the shuffle.
 """
 
 from __future__ import annotations
@@ -31,15 +30,18 @@ def latest_versions(incidents: DataFrame, keys=("incident_id",)) -> DataFrame:
     """One row per incident_id (or per value of other ``keys``): its latest version and
     whether the rows with the latest ``reported_at`` disagree (``conflicting``)."""
     version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
+    # two 64-bit hashes of the values, the second over one more value in front
+    digest = F.struct(F.xxhash64(*VERSION_FIELDS).alias("a"), F.xxhash64(F.lit(1), *VERSION_FIELDS).alias("b"))
     agg = incidents.groupBy(*keys).agg(
         F.max(F.struct(F.col("reported_at").alias("t"), version.alias("v"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("reported_at")).alias("t"), version.alias("v"))).alias("lo"),
+        F.max(F.struct(F.unix_micros("reported_at").alias("t"), digest.alias("d"))).alias("greatest"),
+        F.min(F.struct((-F.unix_micros("reported_at")).alias("t"), digest.alias("d"))).alias("least"),
     )
     return agg.select(
         *keys,
         *[F.col(f"hi.v.{c}").alias(c) for c in VERSION_FIELDS],
         F.col("hi.t").alias("reported_at"),
-        (~F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("conflicting"),
+        (F.col("greatest.d") != F.col("least.d")).alias("conflicting"),
     )
 
 

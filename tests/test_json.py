@@ -39,3 +39,11 @@ def test_metadata_with_trailing_text_is_an_error(spark):
                                      "model_id long, artifact_status string, artifact_metrics string, metadata_file string")
     found = {row["model_id"]: (row["metadata_source"], row["rmse"]) for row in resolve_model_metadata(registry).collect()}
     assert found == {1: ("file", 1.0), 2: ("error", None)}
+
+
+def test_only_an_empty_side_file_gives_way_to_the_artifact(spark):
+    files = ["[null]", "{}", "[ ]", '{"rmse": null}', None, " "]
+    registry = spark.createDataFrame([(key, "ok", '{"rmse": 7.5}', text) for key, text in enumerate(files)],
+                                     "model_id long, artifact_status string, artifact_metrics string, metadata_file string")
+    found = [(row["metadata_source"], row["rmse"]) for row in resolve_model_metadata(registry).orderBy("model_id").collect()]
+    assert found == [("file", None), ("artifact", 7.5), ("artifact", 7.5), ("file", None), ("artifact", 7.5), ("error", None)]
