@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.session import job_dir
+from breachlens.session import written
 
 #: Spark's row ids hold the partition above this many bits.
 PARTITION_SHIFT = 33
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back, which cuts
-    its lineage: a lost executor costs a read of files, not a second computation."""
-    path = job_dir(frame.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def number_rows(frame: DataFrame, group: list[str], order: list[str | Column], number: str, table: str) -> DataFrame:
     """Add ``number``: the place, from 0, of each row of a group in the given order.
 

@@ -407,13 +407,19 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Upstream CSV exports -------------------------------------------------------------------------
 
-def _checked_exports(spark: SparkSession, data_dir: str):
-    """The export records checked once and written, with headers and line flags."""
-    from breachlens.sources.exports import check_records
+def _flagged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the export files, each with the record it belongs to."""
+    from breachlens.sources.exports import flag_lines
     wh = _wh(spark, data_dir)
-    checked, headers, flags = check_records(wh.raw("incident_exports"))
-    return wh.table("export_records", ["incident_exports"], lambda: checked,
-                    accepted=F.size("problems") == 0), headers, flags
+    return wh.table("export_lines", ["incident_exports"], lambda: flag_lines(wh.raw("incident_exports")))
+
+
+def _checked_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export records, typed or with their problems."""
+    from breachlens.sources.exports import check_records
+    return _wh(spark, data_dir).table("export_records", ["incident_exports"],
+                                      lambda: check_records(_flagged_exports(spark, data_dir)),
+                                      accepted=F.size("problems") == 0)
 
 
 def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,14 +427,13 @@ def ingest_incident_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     rows and the quarantine of malformed ones with their raw text) are
     written to the workspace."""
     from breachlens.sources.exports import typed_rows
-    checked, _, _ = _checked_exports(spark, data_dir)
-    return typed_rows(checked.where("accepted"))
+    return typed_rows(_checked_exports(spark, data_dir).where("accepted"))
 
 
 def export_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from breachlens.sources.exports import export_summary, quarantined_records, typed_rows
-    checked, headers, flags = _checked_exports(spark, data_dir)
-    return export_summary(flags, headers, typed_rows(checked.where("accepted")),
+    checked = _checked_exports(spark, data_dir)
+    return export_summary(_flagged_exports(spark, data_dir), typed_rows(checked.where("accepted")),
                           quarantined_records(checked.where("NOT accepted")))
 
 
