@@ -8,21 +8,23 @@ are joined by edges that make it costly to label them differently.  A maximum
 flow finds the cheapest labelling: blocks that can still be reached from the
 source are content.
 
-Blocks under elements that never hold an article (menus, footers and the like) are
-settled beforehand; their edges become capacities of their neighbours.  Names such
+Blocks under elements that never hold an article (menus, footers and the like, and
+headers other than an article's own) are settled beforehand; their edges become
+capacities of their neighbours.  Names such
 as "comments" or "has-sidebar" in a class or id, and forms, are only hints: they
 lower the evidence of the text inside.  A hint does not count around the page's
 article or main element, nor if hardly any text would be left without what it
 marks, as around a whole page.  Null and empty pages, and pages without content, give an empty
 text.  Broken markup is read as browsers do in the common cases: unclosed
 paragraphs and list items end where the next begins, and an icon or button without
-an end tag hides nothing after it.
+an end tag hides nothing after it.  Pages are read whole, in time that grows with
+their length, and repeated pages are read alike.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -37,6 +39,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.DOTALL)
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LINK = re.compile(r"\bhref\s*=", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RIGHTS = re.compile(r"©|\(c\) \d{4}|^copyright\b|all rights reserved", re.IGNORECASE)
@@ -78,6 +81,7 @@ class Element(NamedTuple):
     number: int  # of the nearest element that is not inline
     parent: int  # of the one around that
     mark: int  # the nearest mark around the text
+    linked: bool
 
 
 class Mark(NamedTuple):
@@ -133,7 +137,8 @@ def blocks_of(page: str) -> tuple[list[Block], list[Mark]]:
     marks around them."""
     blocks: list[Block] = []
     marks = [Mark(0, "")]
-    stack = [Element("", False, False, 0, 0, 0)]
+    stack = [Element("", False, False, 0, 0, 0, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = number = at = 0
     ends: dict[int, int] | None = None
@@ -147,8 +152,11 @@ def blocks_of(page: str) -> tuple[list[Block], list[Mark]]:
         linked = 0
 
     def end_element(tags: set[str], limits: frozenset[str] = frozenset()) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for place in range(len(stack) - 1, 0, -1):
             if stack[place].tag in tags:
+                opened.subtract(element.tag for element in stack[place:])
                 del stack[place:]
                 return
             if stack[place].tag in limits:
@@ -159,7 +167,7 @@ def blocks_of(page: str) -> tuple[list[Block], list[Mark]]:
         if text:
             text = unescape(text) if "&" in text else text
             parts.append(text)
-            if any(element.tag == "a" for element in stack[-3:]):
+            if stack[-1].linked:
                 linked += len(text)
 
     while (token := TOKEN.search(page, at)) is not None:
@@ -193,8 +201,11 @@ def blocks_of(page: str) -> tuple[list[Block], list[Mark]]:
             if hint or tag in INSIDE:
                 marks.append(Mark(mark, hint))
                 mark = len(marks) - 1
-            stack.append(Element(tag, above.outside or tag in OUTSIDE or is_hidden(attributes),
-                                 above.inside or tag in INSIDE, *place, mark))
+            own_header = tag == "header" and above.inside
+            opened[tag] += 1
+            stack.append(Element(tag, above.outside or tag in OUTSIDE and not own_header or is_hidden(attributes),
+                                 above.inside or tag in INSIDE, *place, mark,
+                                 above.linked or tag == "a" and LINK.search(attributes) is not None))
     add(page[at:])
     close_block()
     return blocks, marks
@@ -240,7 +251,7 @@ def evidence(block: Block, has_article: bool) -> float:
     article, what lies outside has to make up for that."""
     marked = (2.0 if block.element.inside else -2.0) if has_article else 0.0
     words = block.text.count(" ") + 1
-    return (marked - 0.1 + min(words, 40) / 20 - 3.0 * block.linked - 3.0 * bool(RIGHTS.search(block.text[:200]))
+    return (marked - 0.1 + min(words, 40) / 20 - 3.0 * block.linked - 3.0 * bool(RIGHTS.search(block.text))
             + 0.5 * block.text.endswith((".", "!", "?", ":", "。")) + (block.element.tag in PROSE))
 
 
@@ -249,27 +260,30 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     False, a negative one for True, an edge's weight for unequal labels.
 
     Flow goes from positive nodes to negative ones along shortest paths until no
-    path is left."""
+    path is left.  Where a search back from a negative node meets no positive one,
+    no later flow can enter the nodes it saw, so they are never searched again."""
     spare = list(costs)
     room: list[dict[int, float]] = [{} for _ in costs]
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
+    settled: set[int] = set()
     for sink in [node for node, cost in enumerate(costs) if cost < 0]:
-        while spare[sink] < -1e-9:
+        while spare[sink] < -1e-9 and sink not in settled:
             toward = {sink: sink}
             waiting = deque([sink])
             source = None
             while waiting and source is None:
                 node = waiting.popleft()
                 for other in room[node]:
-                    if other not in toward and room[other][node] > 1e-9:
+                    if other not in toward and other not in settled and room[other][node] > 1e-9:
                         toward[other] = node
                         if spare[other] > 1e-9:
                             source = other
                             break
                         waiting.append(other)
             if source is None:
+                settled.update(toward)
                 break
             path = [source]
             while path[-1] != sink:

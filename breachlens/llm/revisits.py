@@ -2,9 +2,9 @@
 
 A crawler that is told "304 Not Modified" stores a revisit record without a body.
 Each revisit is joined to the latest earlier full response of the same canonical
-address (an as-of join).  It is resolved if their validators agree: the ETag if
-both have one, else the time of last modification if both have one.  The result
-has the response's body and its headers, updated by those that a 304 may carry.
+address (an as-of join); an error page or a redirect is none.  It is resolved if
+their validators agree: the ETag if both have one (weak or not), else the time of
+last modification if both have one.  The result has the response's body and its headers, updated by those that a 304 may carry.
 
 The join never sorts all captures of an address in one task.  Captures are
 grouped by address and day; the last response of each day is handed on to later
@@ -13,7 +13,8 @@ days in a second, much smaller step.
 ``outcome`` is "resolved", "changed" (validators differ) or "missing" (no earlier
 response).  Of responses at the same moment the one with the largest id counts,
 and a response at the moment of the revisit counts as earlier.  Revisits without
-an address or time are "missing".  Repeated rows are resolved alike.
+an address or time are "missing", and responses without them, or without a status,
+answer none.  Repeated rows are resolved alike.  Bodies of any length are only joined.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Status codes of responses with a whole body.
+FULL = (200, 203)
 #: Headers with which a 304 response updates the stored one.
 UPDATABLE = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
@@ -40,6 +43,11 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda own: F.lower(own["name"]) == name), F.lit(0))["value"]
 
 
+def validator(headers: Column, name: str) -> Column:
+    """A header to compare by; weak ETags count as their strong form."""
+    return F.regexp_replace(F.trim(header(headers, name)), "^W/", "")
+
+
 def merged_headers(stored: Column, update: Column) -> Column:
     allowed = F.filter(F.coalesce(update, F.array()), lambda own: F.lower(own["name"]).isin(*UPDATABLE))
     names = F.transform(allowed, lambda own: F.lower(own["name"]))
@@ -51,12 +59,15 @@ def merged_headers(stored: Column, update: Column) -> Column:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Resolve all revisits of ``captures``: record_id, kind ("response" or
     "revisit"), url, captured_at, status, headers (name and value) and body."""
-    narrow = captures.where(F.col("kind").isin("response", "revisit")).select(
+    wanted = (F.col("kind") == "revisit") | (F.col("kind") == "response") & F.col("status").isin(*FULL)
+    every = captures.where(wanted).select(
         "record_id", "kind", canonical_address(F.col("url")).alias("address"), "captured_at", "headers",
         F.to_date("captured_at").alias("day"))
+    placed = F.col("address").isNotNull() & F.col("captured_at").isNotNull()
+    narrow = every.where(placed)
     response = F.when(F.col("kind") == "response", F.struct(
-        "captured_at", F.col("record_id").alias("response_id"), header(F.col("headers"), "etag").alias("etag"),
-        header(F.col("headers"), "last-modified").alias("modified")))
+        "captured_at", F.col("record_id").alias("response_id"), validator(F.col("headers"), "etag").alias("etag"),
+        validator(F.col("headers"), "last-modified").alias("modified")))
     so_far = Window.partitionBy("address", "day").orderBy("captured_at").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     today = narrow.withColumn("found", F.max(response).over(so_far)).where("kind = 'revisit'")
@@ -66,7 +77,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     days = days.select("address", "day", F.max("last").over(before).alias("earlier"))
     matched = today.join(days, ["address", "day"], "left").withColumn("found", F.coalesce("found", "earlier"))
 
-    etag, modified = header(F.col("headers"), "etag"), header(F.col("headers"), "last-modified")
+    unplaced = every.where(~placed & (F.col("kind") == "revisit"))
+    matched = matched.unionByName(unplaced, allowMissingColumns=True)
+
+    etag, modified = (validator(F.col("headers"), name) for name in ("etag", "last-modified"))
     agree = F.coalesce(etag == F.col("found.etag"), modified == F.col("found.modified"), F.lit(True))
     outcome = F.when(F.col("found").isNull(), "missing").when(agree, "resolved").otherwise("changed")
     matched = matched.select("record_id", "address", "captured_at", F.col("headers").alias("update"),

@@ -7,6 +7,7 @@ import collections
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -210,6 +211,28 @@ def test_icons_and_unclosed_buttons_hide_nothing_after_them(icon):
     assert main_text.extract("<p>This is read.</p><script>var hidden = 1; <p>This is not read.</p>") == "This is read."
 
 
+def test_an_articles_own_header_stays():
+    # made-up page with a site header, an article with its own, and a comment
+    page = ("<header><p>The name of the site stands here.</p></header><article><header><h1>The title</h1>"
+            "<p>This paragraph leads into the article.</p></header><p>And this one goes on with it.</p></article>")
+    assert main_text.extract(page) == ("The title\nThis paragraph leads into the article.\n"
+                                       "And this one goes on with it.")
+
+
+def test_links_are_seen_at_any_depth():
+    deep = "<a href=x><b><i><u><span>Go on to the next page of this list</span></u></i></b></a>"
+    blocks, _ = main_text.blocks_of(f"<p>{deep}</p><p><a name=top>A named place is no link.</p>")
+    assert [block.linked for block in blocks] == [1.0, 0.0]
+
+
+@pytest.mark.parametrize("unit", ["<li><a href=x>Link {}</a>", "<div class=nav-x>", "<p>Words {}.</p><div><a href=x>go</a></div>"])
+def test_long_pages_take_time_in_proportion(unit):
+    page = "<p>This is the only paragraph of the page.</p>" + "".join(map(unit.format, range(50_000)))
+    start = time.process_time()
+    main_text.extract(page)
+    assert time.process_time() - start < 20  # some seconds; a quadratic search would take many minutes
+
+
 def test_minimum_cut_is_cheapest():
     draw = random.Random(4)
     for _ in range(100):
@@ -281,6 +304,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert [tuple(own) for own in found[4]["headers"]] == [("Length", "response"), ("ETag", "b")]
 
 
+def test_revisits_without_place_and_error_pages(spark):
+    rows = [("response", None, 1, 200, '"n"'), ("response", "http://a.com", None, 200, '"n"'),
+            ("revisit", None, 2, 304, '"n"'), ("revisit", "http://a.com", None, 304, '"n"'),
+            ("response", "http://b.com", 1, 200, 'W/"q"'), ("response", "http://b.com", 2, 500, '"down"'),
+            ("response", "http://b.com", 2, None, '"odd"'), ("revisit", "http://b.com", 3, 304, '"q"')]
+    frame = spark.createDataFrame(
+        [(number, kind, url, day and f"2024-01-0{day}", status, [("ETag", etag)], f"body {number}")
+         for number, (kind, url, day, status, etag) in enumerate(rows)],
+        "record_id long, kind string, url string, captured_at string, status int, "
+        "headers array<struct<name string, value string>>, body string")
+    frame = frame.withColumn("captured_at", F.to_timestamp("captured_at"))
+    found = revisits.resolve_revisits(frame).collect()
+    assert sorted((row["record_id"], row["outcome"], row["body"]) for row in found) == [
+        (2, "missing", None), (3, "missing", None), (7, "resolved", "body 4")]
+    assert revisits.resolve_revisits(frame.where("false")).isEmpty()
+
+
 def test_empty_tables(spark, odd, labels):
     none = odd.where("false")
     marked = none.withColumn("held_out", F.lit(False))
