@@ -10,6 +10,7 @@ at every split.  Encoder and selector are fitted on the training rows only.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from breachlens.functions.numeric import served_hours
 from breachlens.operators.cleaning import unpivot_categories
 from breachlens.operators.requests import record_features
 from breachlens.operators.scoring import prediction_columns
@@ -191,6 +193,31 @@ def score_features(model: PipelineModel | None, features: DataFrame, keep: list[
     return scored.select(*keep, "raw_prediction", *prediction_columns(F.col("raw_prediction")))
 
 
+CALIBRATION_SEED = 43
+
+
+def predict_ranges(model: PipelineModel, requests: DataFrame, test_rows: DataFrame, cover: float = 0.9) -> DataFrame:
+    """Ranges that hold the true hours in a share ``cover`` of cases, for the requests and, as
+    proof, for incidents that had no part in fitting the model or setting the ranges.
+
+    Half of the test incidents, told by a hash of their id, set the width: the miss that a
+    share ``cover`` of them stay within, counted for one more incident than there are, which
+    makes the promise hold for new cases whatever the model is like."""
+    def scored(rows: DataFrame, source: str, key: str, *more: str) -> DataFrame:
+        return score(model, rows).select(F.lit(source).alias("source"), F.col(key).alias("id"),
+                                         served_hours(F.col("raw_prediction")).alias("predicted_hours"), *more)
+
+    tested = scored(test_rows, "incident", "incident_id", LABEL)
+    sets_width = F.pmod(F.xxhash64(F.lit(CALIBRATION_SEED), F.col("id")), F.lit(2)) == 0
+    misses = tested.where(sets_width).select(F.abs(F.col(LABEL) - F.col("predicted_hours")).alias("miss"))
+    count = misses.count()
+    level = min(1.0, math.ceil((count + 1) * cover) / max(count, 1))
+    width = misses.agg(F.percentile("miss", F.lit(level))).first()[0] or 0.0
+    both = scored(requests, "request", "request_id").unionByName(tested.where(~sets_width).drop(LABEL))
+    return both.select("source", "id", F.greatest(F.col("predicted_hours") - width, F.lit(0.0)).alias("lower_hours"),
+                       "predicted_hours", (F.col("predicted_hours") + width).alias("upper_hours"))
+
+
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     names = candidate_feature_names(model)
     chosen = selected_indices(model)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.numeric import loss_per_user_usd
 from breachlens.operators.cleaning import with_cleaned
+from breachlens.schemas import CATEGORY_FIELDS
 
 LOSS = "financial_loss_million"
 HOURS = "resolution_time_hours"
@@ -134,6 +135,37 @@ def resolution_histogram(cleaned: DataFrame, width_hours: float = 12.0) -> DataF
             .groupBy("attack_type", "bin_start").agg(F.count(F.lit(1)).alias("incident_count")))
 
 
+def frequent_patterns(cleaned: DataFrame, percent: int = 1) -> DataFrame:
+    """Combinations of category values that at least ``percent`` percent of the incidents share,
+    with their lift: how much more often the values meet than if they were independent.
+
+    A pattern is no more frequent than its rarest value.  So values that are too rare on
+    their own are blanked first, at most 100 / ``percent`` values a field remain, and the
+    incidents shrink to the few combinations of those before any fields are left open."""
+    combined = cleaned.groupBy(*CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("incidents"))
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in CATEGORY_FIELDS])
+    total = cleaned.count()
+    frequent = combined.select("incidents", F.inline(pairs)).groupBy("field", "value").agg(
+        F.sum("incidents").alias("incidents")).where(F.col("incidents") * 100 >= percent * total).collect()
+    shares = {field: {row["value"]: row["incidents"] / total for row in frequent if row["field"] == field}
+              for field in CATEGORY_FIELDS}
+    common = combined.select("incidents", *[F.when(F.col(f).isin(list(shares[f])), F.col(f)).alias(f)
+                                            for f in CATEGORY_FIELDS])
+    common = common.groupBy(*CATEGORY_FIELDS).agg(F.sum("incidents").alias("incidents"))
+    patterns = common.cube(*CATEGORY_FIELDS).agg(
+        F.sum("incidents").alias("incident_count"),
+        *[F.grouping(f).alias(f"open_{f}") for f in CATEGORY_FIELDS]).where(F.col("incident_count") * 100 >= percent * total)
+    for f in CATEGORY_FIELDS:
+        patterns = patterns.where((F.col(f"open_{f}") == 1) | F.col(f).isNotNull())
+    patterns = patterns.where(sum(F.col(f"open_{f}") for f in CATEGORY_FIELDS) < len(CATEGORY_FIELDS))
+    share, alone = F.col("incident_count") / F.lit(total), F.lit(1.0)
+    for f in CATEGORY_FIELDS:
+        if shares[f]:
+            of_value = F.create_map(*[F.lit(part) for pair in shares[f].items() for part in pair])
+            alone = alone * F.when(F.col(f).isNotNull(), of_value[F.col(f)]).otherwise(1.0)
+    return patterns.select(*CATEGORY_FIELDS, "incident_count", share.alias("share"), (share / alone).alias("lift"))
+
+
 # Reference SQL (DuckDB, over the raw tables as views) ---------------------------------------
 
 YEARLY_ATTACK_CUBE_SQL = with_cleaned("""

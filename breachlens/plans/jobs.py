@@ -125,6 +125,7 @@ loss_share_by_source = _cleaned_op(analytics.loss_share_by_source)
 incidents_by_country_year = _cleaned_op(analytics.incidents_by_country_year)
 affected_users_histogram = _cleaned_op(analytics.affected_users_histogram)
 resolution_histogram = _cleaned_op(analytics.resolution_histogram)
+frequent_incident_patterns = _cleaned_op(analytics.frequent_patterns)
 
 
 # Risk profiles from upstream assignments --------------------------------------------------
@@ -339,6 +340,14 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("request_id", "predicted_resolution_hours", "predicted_resolution_days", "model", "unit")
 
 
+def predict_resolution_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted request, hours between which nine of ten incidents are resolved."""
+    from breachlens.models.resolution import predict_ranges
+    wh = _wh(spark, data_dir)
+    return predict_ranges(wh.resolution_model().pipeline, requests.build_request_features(wh.validated_requests()),
+                          wh.training_frame().where(F.col("split") == "test"))
+
+
 def find_similar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five past incidents most like each accepted request, with their true resolution times."""
     from breachlens.operators.neighbours import find_similar_incidents as find
@@ -451,6 +460,12 @@ def combine_incident_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.where("accepted").select(*cleaning.CLEAN_COLUMNS, "source")
 
 
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each incident of feed and corrections, and when it was current."""
+    wh = _wh(spark, data_dir)
+    return history.version_history(wh.raw("incidents").unionByName(wh.raw("incident_corrections")))
+
+
 def kpis_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.kpis_as_reported(_wh(spark, data_dir).raw("incidents"))
 

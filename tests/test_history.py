@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlens.operators.cleaning import clean_incidents
-from breachlens.operators.history import combine_sources, kpis_as_reported, preferred_spellings, unify_spellings
+from breachlens.operators.history import (
+    combine_sources,
+    kpis_as_reported,
+    preferred_spellings,
+    unify_spellings,
+    version_history,
+)
 from breachlens.plans import jobs, streams
 from breachlens.plans.warehouse import Warehouse
 from breachlens.schemas import INCIDENT_FIELDS, INCIDENTS
@@ -23,6 +29,32 @@ def _feed(spark, *rows):
     return spark.createDataFrame(list(rows), INCIDENTS)
 
 
+def test_every_version_tells_what_it_changed(spark):
+    days = [datetime(2020, 1, day) for day in range(1, 7)]
+    nan = float("nan")
+    feed = _feed(spark, _row(1, days[0]), _row(1, days[0]), _row(1, days[1], country=" Chile ", loss=nan),
+                 _row(1, days[2], loss=1.0), _row(1, days[2], loss=2.0), _row(1, days[3], loss=nan),
+                 _row(1, days[4], hours=-1.0, country="Peru"), _row(2, days[5]))
+    found = [(r.incident_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.status, r.country,
+              str(r.financial_loss_million), r.resolution_time_hours, r.changed_fields)
+             for r in version_history(feed).orderBy("incident_id", "valid_from").collect()]
+    assert found == [
+        (1, 1, 2, "valid", "Chile", "1.0", 5.0, None),
+        (1, 2, 3, "invalid", "Chile", "nan", 5.0, ["financial_loss_million"]),
+        (1, 3, 4, "conflicting", None, "None", None, None),
+        (1, 4, 5, "invalid", "Chile", "nan", 5.0, []),
+        (1, 5, None, "valid", "Peru", "1.0", None, ["country", "financial_loss_million", "resolution_time_hours"]),
+        (2, 6, None, "valid", "Chile", "1.0", 5.0, None)]
+
+
+def test_current_valid_versions_are_the_combined_history(spark, small_dir):
+    current = jobs.incident_version_history(spark, small_dir).where("status = 'valid' AND valid_to IS NULL")
+    combined = jobs.combine_incident_sources(spark, small_dir).where("source = 'feed'")
+    columns = [*INCIDENT_FIELDS]
+    assert current.select(columns).exceptAll(combined.select(columns)).isEmpty()
+    assert current.count() == combined.count()
+
+
 def test_figures_as_reported_match_cleaning_of_each_prefix(spark):
     feed = _feed(
         spark,

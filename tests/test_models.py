@@ -72,6 +72,20 @@ def test_importances_and_selection(spark, small_dir):
     assert abs(len(chosen) - 0.6 * len(sel)) <= 1
 
 
+def test_ranges_hold_nine_of_ten(spark, data_root):
+    import os
+    folder = os.path.join(data_root, "sf0.001")
+    rows = jobs.predict_resolution_range(spark, folder).collect()
+    assert all(0 <= r.lower_hours <= r.predicted_hours <= r.upper_hours < math.inf for r in rows)
+    frame = Warehouse.of(spark, folder).training_frame().where("split = 'test'")
+    labels = {r.incident_id: r.resolution_time_hours for r in frame.collect()}
+    proof = [r for r in rows if r.source == "incident"]
+    assert 0.3 * len(labels) < len(proof) < 0.7 * len(labels)
+    held = sum(r.lower_hours <= labels[r.id] <= r.upper_hours for r in proof) / len(proof)
+    assert 0.8 <= held <= 1
+    assert sum(r.source == "request" for r in rows) == jobs.build_request_features(spark, folder).count()
+
+
 def test_a_year_is_judged_by_earlier_years_only(spark, small_dir, monkeypatch):
     fitted = {}
     build = resolution.build_pipeline
