@@ -340,6 +340,13 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("request_id", "predicted_resolution_hours", "predicted_resolution_days", "model", "unit")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted request, the hours that each input adds to the predicted resolution time."""
+    from breachlens.models.explanations import explain_predictions as explain
+    wh = _wh(spark, data_dir)
+    return explain(wh.resolution_model(), requests.build_request_features(wh.validated_requests()))
+
+
 def predict_resolution_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted request, hours between which nine of ten incidents are resolved."""
     from breachlens.models.resolution import predict_ranges

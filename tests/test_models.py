@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from breachlens.models import clustering, resolution
 from breachlens.models.store import ModelNotFoundError, PipelineMissingError, load_model, save_model
+from breachlens.operators.requests import build_request_features
 from breachlens.plans import jobs
 from breachlens.plans.warehouse import Warehouse
 
@@ -86,6 +87,18 @@ def test_ranges_hold_nine_of_ten(spark, data_root):
     assert sum(r.source == "request" for r in rows) == jobs.build_request_features(spark, folder).count()
 
 
+def test_credits_add_up_to_the_prediction(spark, small_dir, trained):
+    wh = Warehouse.of(spark, small_dir)
+    features = build_request_features(wh.validated_requests())
+    credits = jobs.explain_predictions(spark, small_dir)
+    assert credits.groupBy("request_id").count().where("count != 10").isEmpty()
+    sums = credits.groupBy("request_id").agg(
+        (F.sum("contribution_hours") + F.first("baseline_hours")).alias("explained"))
+    both = resolution.score(trained.pipeline, features).join(sums, "request_id")
+    assert both.count() == features.count() > 0
+    assert both.where(F.abs(F.col("explained") - F.col("raw_prediction")) > 1e-6).isEmpty()
+
+
 def test_a_year_is_judged_by_earlier_years_only(spark, small_dir, monkeypatch):
     fitted = {}
     build = resolution.build_pipeline
