@@ -517,3 +517,13 @@ def load_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv_table(profiles.published_profiles(profiles_built, wh.clustered_incidents(), wh.raw("risk_profiles")),
                         f"{folder}/cluster_profiles")
     return read_csv_tables(spark, folder, {"cluster_profiles": profiles_built.schema})["cluster_profiles"]
+
+
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build tables and model from the combined incident history and publish them as one release."""
+    from breachlens.plans import releases
+    wh = _wh(spark, data_dir)
+    folder = wh.path("releases", ["incidents", "incident_corrections", "incident_exports"])
+    releases.publish(spark, folder, combine_incident_sources(spark, data_dir),
+                     f"combined incident history of {wh.data_dir}")
+    return releases.release_summary(spark, releases.latest_release(spark, folder))
