@@ -20,6 +20,11 @@ shorter than a passage are also sought as quotes: wherever a document has at lea
 ``QUOTED`` of an item's words close together, the common subsequence is taken there.
 This leaves no verbatim copy out, whatever the size of the benchmark.
 
+A document may quote only a part of a long item.  Items of two passages or more are
+therefore also sought in parts a little shorter than a passage, each in the same way as a
+short item, so ``PART + HALF`` consecutive words of an item are always found.  The common
+share is then that of the part.
+
 The benchmark is a stated set of queries, taken ``ITEMS`` at a time.  Only its own
 words matter to any of the steps, so each document is read once for each set and
 kept as the places of those words.  Items under ``LEAST_WORDS`` words cannot be told
@@ -42,6 +47,8 @@ from breachlens.llm.batches import map_batches, pieces, raw_texts, words_of, wri
 ITEMS = 2_000
 PASSAGE = 32
 HALF = PASSAGE // 2
+#: Words of a part of a long item.
+PART = PASSAGE - 1
 LEAST_WORDS = 5
 COSINE = 0.5
 COMMON = 0.6
@@ -62,9 +69,14 @@ class Query:
     def __init__(self, items: list):
         self.ids = [item["item_id"] for item in items]
         words = [words_of((item["text"] or "").encode()) for item in items]
+        parts = [(number, own[start:start + PART]) for number, own in enumerate(words) if len(own) >= 2 * PASSAGE
+                 for start in (*range(0, len(own) - PART, HALF), len(own) - PART)]
+        #: The item that each text is, or is a part of; whole items come first.
+        self.source = [*range(len(items)), *(number for number, _ in parts)]
+        words += [own for _, own in parts]
         self.terms = {word: number for number, word in enumerate(sorted({word for own in words for word in own}))}
         self.items = [np.array([self.terms[word] for word in own], np.int64) for own in words]
-        answers = [words_of((item["answer"] or "").encode()) for item in items]
+        answers = [words_of((items[number]["answer"] or "").encode()) for number in self.source]
         self.answers = [{self.terms[word] for word in own if word in self.terms} for own in answers]
         self.bits = [common_bits(own.tolist()) for own in self.items]
         self.size = min(TERMS, max(1, len(self.terms)))
@@ -131,7 +143,7 @@ class Query:
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF rows of the items' passages, and the item of each."""
-        spans = [(number, start) for number, own in enumerate(self.items) if len(own) >= LEAST_WORDS
+        spans = [(number, start) for number, own in enumerate(self.items[:len(self.ids)]) if len(own) >= LEAST_WORDS
                  for start in range(0, max(1, len(own) - HALF), HALF)]
         rows = np.zeros((len(spans), self.size), np.float32)
         for row, (number, start) in zip(rows, spans):
@@ -301,8 +313,9 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
                                 asked, pair[1], places[span], terms[span], int(half[first + row]) * HALF))
             for document in np.flatnonzero(answered.any(1)).tolist():
                 span = slice(edges[document], edges[document + 1])
-                for item, share in asked.quotes(places[span], terms[span]):
-                    found[document, item] = max(found.get((document, item), 0.0), share)
+                for own, share in asked.quotes(places[span], terms[span]):
+                    pair = document, asked.source[own]
+                    found[pair] = max(found.get(pair, 0.0), share)
             leaks = [(document, item, share) for (document, item), share in found.items() if share >= COMMON]
             rows = pa.array([document for document, _, _ in leaks], pa.int64())
             yield pa.RecordBatch.from_arrays(

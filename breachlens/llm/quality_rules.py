@@ -5,7 +5,8 @@ stuttered words, capitals).  Four of these shares are rules: a text fails a
 rule if its share exceeds the cutoff of its stratum (its language).  Cutoffs
 come from labelled texts.  For each stratum, one chain of ever stricter joint
 cutoffs for all rules is laid out from its bad and unlabelled texts, and tested on
-the good ones: a step is certified while the exact (Clopper-Pearson) upper bound of
+the good ones (where good texts outnumber the unlabelled ones, a part of them, told by a
+hash of the id, helps to lay out the chain and takes no part in the test): a step is certified while the exact (Clopper-Pearson) upper bound of
 its false-rejection rate stays within ``max_false_rejection``.  A chain stops at its
 first failure, so only the number of strata needs correcting for, which a Bonferroni
 share of ``error`` does.  With probability 1 - ``error``, no stratum loses more than
@@ -38,6 +39,8 @@ WHITE = b" \t\n\v\f\r"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 #: Cutoffs are tried on an even grid over the shares 0 to 1.
 GRID = 200
+#: One in so many good texts can be set aside to lay out a chain.
+ASIDE = 4
 RULES = ("symbol_share", "dup_line_share", "stutter_share", "capital_share")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ", ".join([f"{name} long" for name in COUNTS] + [f"{name} double" for name in RULES])
@@ -165,18 +168,25 @@ def learn_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: f
     """Cutoffs by stratum and rule from all labelled documents.
 
     Only histograms reach the driver: at most GRID + 1 bins for each rule, label
-    and stratum.  ``labels`` has ``doc_id`` and ``quality`` (1 is good).  The good
-    texts take no part in laying out the chain that they test."""
+    and stratum.  ``labels`` has ``doc_id`` and ``quality`` (1 is good).  No good text
+    takes part in laying out the chain that it tests."""
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").alias("key")).agg(
         F.min("quality").alias("good"))
-    binned = measures.join(marks, "key", "left").select("stratum", "good", F.array(*[
-        F.ceil(F.least(F.col(rule), F.lit(1.0)) * GRID).cast("int") for rule in RULES]).alias("bins"))
-    counts = (binned.where("good is null or good = 0").select("stratum", "good", F.posexplode("bins").alias("rule", "bin"))
-              .groupBy("stratum", "good", "rule", "bin").count().collect())
-    tables: dict = {}
+    aside = (F.col("good") == 1) & (F.pmod(F.xxhash64("key"), F.lit(ASIDE)) == 0)
+    bins = F.array(*[F.ceil(F.least(F.col(rule), F.lit(1.0)) * GRID).cast("int") for rule in RULES])
+    binned = measures.join(marks, "key", "left").select(
+        "stratum", "good", F.coalesce(aside, F.lit(False)).alias("aside"), bins.alias("bins"))
+    counts = (binned.select("stratum", "good", "aside", F.posexplode("bins").alias("rule", "bin"))
+              .groupBy("stratum", "good", "aside", "rule", "bin").count().collect())
+    # histograms of bad, unlabelled, good and set-aside good texts
+    groups: dict = {}
     for row in counts:
-        table = tables.setdefault(row["stratum"], np.zeros((2, len(RULES), GRID + 1), np.int64))
-        table[int(row["good"] is None), row["rule"], row["bin"]] += row["count"]
+        table = groups.setdefault(row["stratum"], np.zeros((4, len(RULES), GRID + 1), np.int64))
+        group = 1 if row["good"] is None else 3 if row["aside"] else 2 if row["good"] else 0
+        table[group, row["rule"], row["bin"]] += row["count"]
+    spared = {stratum for stratum, (_, other, good, kept) in groups.items() if other.sum() < good.sum() + kept.sum()}
+    tables = {stratum: (bad, other + kept if stratum in spared else other)
+              for stratum, (bad, other, _, kept) in groups.items()}
     chains = {stratum: chain_of_cutoffs(*table) for stratum, table in tables.items()}
     chains = {stratum: steps for stratum, steps in chains.items() if steps}
     if not chains:
@@ -187,10 +197,11 @@ def learn_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: f
         own = np.zeros((len(RULES), GRID + 1), np.int64)
         for number, (rule, cut) in reversed(list(enumerate(steps))):
             own[rule, cut:] = GRID - number
-        ranks.append((stratum, own.tolist()))
-    ranked = measures.sparkSession.createDataFrame(ranks, "name string, ranks array<array<int>>")
+        ranks.append((stratum, stratum in spared, own.tolist()))
+    ranked = measures.sparkSession.createDataFrame(ranks, "name string, spared boolean, ranks array<array<int>>")
     rank = F.greatest(*[F.col("ranks")[rule][F.col("bins")[rule]] for rule in range(len(RULES))])
     tested = (binned.where("good is not null").join(ranked, F.col("stratum").eqNullSafe(F.col("name")))
+              .where("NOT (aside AND spared)")
               .groupBy("stratum", "good", rank.alias("rank")).count().collect())
     found = {stratum: np.zeros((2, GRID + 1), np.int64) for stratum in chains}
     for row in tested:

@@ -288,6 +288,29 @@ def test_short_benchmark_items_are_found_among_many(spark, data_root):
     assert [number for number in range(100) if shares.get((number, number)) != 1] == []
 
 
+def test_long_quotes_of_longer_items_are_found(spark):
+    items = [(number, prose(900 + number, 120)) for number in range(20)]
+    docs = [(number, prose(number, 200)) for number in range(40)]
+    for number, text in items:
+        quote = " ".join(text.split()[number * 3:number * 3 + 60])
+        docs.append((1000 + number, f"{prose(300 + number, 50)} {quote} {prose(400 + number, 50)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((row["id"], row["item_id"]) for row in found) == [(1000 + number, number) for number in range(20)]
+
+
+def test_rules_are_learnt_when_every_text_is_labelled(spark):
+    draw = random.Random(8)
+    rows = [(key, "en", *[draw.uniform(0.5, 0.9) if key % 4 == 0 else draw.uniform(0, 0.2) for _ in quality_rules.RULES])
+            for key in range(4000)]
+    measures = spark.createDataFrame(rows, "key long, stratum string, " + ", ".join(
+        f"{rule} double" for rule in quality_rules.RULES))
+    marks = spark.createDataFrame([(key, int(key % 4 > 0)) for key in range(4000)], "doc_id long, quality int")
+    cutoffs = quality_rules.learn_cutoffs(measures, marks)["en"]
+    failed = [any(value > cutoffs[rule] for rule, value in zip(quality_rules.RULES, row[2:])) for row in rows]
+    assert sum(failed[::4]) > 950 and sum(failed) - sum(failed[::4]) <= 0.02 * 3000
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def capture(number, kind, day, etag, url="http://www.A.com/x/?utm_source=q#top", body=None):
         return (number, kind, url, f"2024-01-{day:02} 10:00:00", 200, [("ETag", etag), ("Length", kind)], body)
