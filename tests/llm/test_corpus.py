@@ -56,21 +56,30 @@ def test_byte_pairs_match_the_library(spark, odd):
 
 def test_language_model_equals_its_formula(odd):
     marked = odd.withColumn("held_out", batches.remainder_is_one("doc_id", 5))
-    rows = language_model.score_texts(marked, prior=10.0, block_bytes=2000).collect()
+    rows = language_model.score_texts(marked, priors=(10.0, 3.0), block_bytes=2000).collect()
     assert len(rows) == len(ODD)
-    tokens = [(key, (text or "").encode().lower().split() + [b""]) for key, text in ODD]
-    words, pairs = collections.Counter(), collections.Counter()
+    tokens = [(key, [b"", b"", *(text or "").encode().lower().split(), b""]) for key, text in ODD]
+    runs = collections.Counter()  # of one, two and three words; the first two of a text only open it
+    states = collections.Counter()
     for key, own in tokens:
         if key is None or zlib.crc32(str(key).encode()) % 5 != 1:
-            words.update(own)
-            pairs.update(zip([b"", *own], own))
-    total = sum(words.values())
+            for place in range(2, len(own)):
+                for context in range(3):
+                    runs[context, *own[place - context:place + 1]] += 1
+                    states[place == 2, *own[place - context:place]] += 1
+    total = sum(count for run, count in runs.items() if run[0] == 0)
+    vocabulary = sum(run[0] == 0 for run in runs)
     wanted = []
     for _, own in tokens:
-        base = [(words[word] + 0.5) / (total + 0.5 * (len(words) + 1)) for word in own]
-        steps = zip(zip([b"", *own], own), base)
-        wanted.append((len(own), round(sum(map(math.log10, base)), 5), round(sum(
-            math.log10((pairs[pair] + 10 * share) / (words[pair[0]] + 10)) for pair, share in steps), 5)))
+        base = score = 0
+        for place in range(2, len(own)):
+            share = (runs[0, own[place]] + 0.5) / (total + 0.5 * (vocabulary + 1))
+            base += math.log10(share)
+            for context, prior in ((1, 10), (2, 3)):
+                before = own[place - context:place]
+                share = (runs[context, *before, own[place]] + prior * share) / (states[place == 2, *before] + prior)
+            score += math.log10(share)
+        wanted.append((len(own) - 2, round(base, 5), round(score, 5)))
     assert sorted((r["n_tokens"], round(r["base_score"], 5), round(r["score"], 5)) for r in rows) == sorted(wanted)
 
 
