@@ -25,17 +25,19 @@ therefore also sought in parts a little shorter than a passage, each in the same
 short item, so ``PART + HALF`` consecutive words of an item are always found.  The common
 share is then that of the part.
 
-The benchmark is a stated set of queries, taken ``ITEMS`` at a time.  Only its own
-words matter to any of the steps, so each document is read once for each set and
-kept as the places of those words.  Items under ``LEAST_WORDS`` words cannot be told
-from chance and match nothing, nor do null and empty texts.  Repeated items and
-documents are all reported.
+Items under ``LEAST_WORDS`` words turn up by chance.  They count only word for word,
+and only with an answer of their own near by that has a word the item lacks; without
+such an answer they match nothing, nor do null and empty texts.
+
+The benchmark is a stated set of queries, taken in sets of at most ``ITEMS`` items and
+``TERMS`` distinct words.  Only its own words matter to any of the steps, so each
+document is read once for each set and kept as the places of those words.  Repeated
+items and documents are all reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,8 @@ COMMON = 0.6
 #: Share of a short item's words that a quote has; fewer could meet by chance.
 QUOTED = 0.75
 RANK = 96
-#: Words share this many weights at most, which bounds what is broadcast.
+#: Distinct words of a set of items, which bounds what is broadcast.  An item with
+#: more is a set of its own.
 TERMS = 1 << 15
 RARE = 4
 #: Words in more than about a seventh of the documents (e to this power) carry no
@@ -74,12 +77,17 @@ class Query:
         #: The item that each text is, or is a part of; whole items come first.
         self.source = [*range(len(items)), *(number for number, _ in parts)]
         words += [own for _, own in parts]
-        self.terms = {word: number for number, word in enumerate(sorted({word for own in words for word in own}))}
-        self.items = [np.array([self.terms[word] for word in own], np.int64) for own in words]
         answers = [words_of((items[number]["answer"] or "").encode()) for number in self.source]
+        #: Very short items with an answer that tells them from chance.
+        self.brief = [number for number, (own, answer) in enumerate(zip(words, answers))
+                      if 0 < len(own) < LEAST_WORDS and set(answer) - set(own)]
+        known = {word for own in words for word in own}.union(*(answers[number] for number in self.brief))
+        self.terms = {word: number for number, word in enumerate(sorted(known))}
+        self.items = [np.array([self.terms[word] for word in own], np.int64) for own in words]
         self.answers = [{self.terms[word] for word in own if word in self.terms} for own in answers]
         self.bits = [common_bits(own.tolist()) for own in self.items]
-        self.size = min(TERMS, max(1, len(self.terms)))
+        self.sought = np.array([len(own) >= LEAST_WORDS for own in words], bool)
+        self.sought[self.brief] = True
 
     def weigh(self, documents: int, holding: np.ndarray) -> None:
         """Weights by how few documents hold a word; the rarest words stand in for a missing answer."""
@@ -99,6 +107,19 @@ class Query:
         self.quote_starts = np.cumsum(lengths) - lengths
         self.quote_needs = np.ceil(QUOTED * lengths).astype(np.int64)
 
+    def brief_quotes(self, places: np.ndarray, terms: np.ndarray) -> Iterator[int]:
+        """Very short items that stand in a document word for word, with their answer near by."""
+        held = set(terms.tolist()) if self.brief else set()
+        for item in self.brief:
+            own = self.items[item]
+            if not held.issuperset(own.tolist()):
+                continue
+            starts = places[terms == own[0]]
+            for offset, term in enumerate(own.tolist()):
+                starts = starts[np.isin(starts + offset, places[terms == term])]
+            if any(self.common_share(item, places, terms, start, start + len(own)) for start in starts.tolist()):
+                yield item
+
     def quotes(self, places: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, float]]:
         """Short items quoted in a document, with the share of their words in common."""
         if not len(self.quotable) or not len(terms):
@@ -139,16 +160,16 @@ class Query:
         sums = np.zeros((len(held), len(self.answer_terms) + 1), np.int32)
         np.cumsum(held[:, self.answer_terms], axis=1, out=sums[:, 1:])
         enough = 2 * np.diff(sums[:, self.answer_edges], axis=1) >= np.diff(self.answer_edges)
-        return enough & np.array([len(own) >= LEAST_WORDS for own in self.items])
+        return enough & self.sought
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF rows of the items' passages, and the item of each."""
         spans = [(number, start) for number, own in enumerate(self.items[:len(self.ids)]) if len(own) >= LEAST_WORDS
                  for start in range(0, max(1, len(own) - HALF), HALF)]
-        rows = np.zeros((len(spans), self.size), np.float32)
+        rows = np.zeros((len(spans), max(1, len(self.terms))), np.float32)
         for row, (number, start) in zip(rows, spans):
             own = self.items[number][start:start + PASSAGE]
-            np.add.at(row, own % self.size, self.weights[own])
+            np.add.at(row, own, self.weights[own])
         return unit(rows), np.array([number for number, _ in spans], np.int64)
 
 
@@ -256,14 +277,14 @@ def latent_basis(docs: DataFrame, query: Query, passages: np.ndarray) -> np.ndar
             if not len(terms):
                 continue
             begins, _, _ = half_passages(places, edges)
-            columns, values = terms % len(test), weights[terms]
+            values = weights[terms]
             norms = np.sqrt(np.maximum(np.add.reduceat(values ** 2, begins), 1e-9))
-            images = np.add.reduceat(test[columns] * values[:, None], begins) / norms[:, None] ** 2
+            images = np.add.reduceat(test[terms] * values[:, None], begins) / norms[:, None] ** 2
             sizes = np.diff(np.r_[begins, len(terms)])
-            order = np.argsort(columns, kind="stable")
-            firsts = np.flatnonzero(np.r_[True, np.diff(columns[order]) > 0])
+            order = np.argsort(terms, kind="stable")
+            firsts = np.flatnonzero(np.r_[True, np.diff(terms[order]) > 0])
             spread = np.repeat(np.arange(len(begins)), sizes)[order]
-            total[columns[order][firsts]] += np.add.reduceat(images[spread] * values[order, None], firsts)
+            total[terms[order][firsts]] += np.add.reduceat(images[spread] * values[order, None], firsts)
         parts = np.array_split(total, 64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(64)), pa.array([part.tobytes() for part in parts])],
                                          ["part", "sums"])
@@ -297,7 +318,7 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
             at, telling, bounds = weighty(places, terms, edges, asked.weights, answered.any(1))
             if len(telling) and len(targets):
                 begins, owner, half = half_passages(at, bounds)
-                sums = np.add.reduceat(basis[telling % len(basis)] * asked.weights[telling][:, None], begins)
+                sums = np.add.reduceat(basis[telling] * asked.weights[telling][:, None], begins)
                 joined = sums.copy()
                 adjoining = np.flatnonzero((owner[1:] == owner[:-1]) & (half[1:] == half[:-1] + 1))
                 joined[adjoining] += sums[adjoining + 1]
@@ -316,6 +337,7 @@ def search(docs: DataFrame, query: Query, kind: str, item_kind: str) -> DataFram
                 for own, share in asked.quotes(places[span], terms[span]):
                     pair = document, asked.source[own]
                     found[pair] = max(found.get(pair, 0.0), share)
+                found.update(((document, item), 1.0) for item in asked.brief_quotes(places[span], terms[span]))
             leaks = [(document, item, share) for (document, item), share in found.items() if share >= COMMON]
             rows = pa.array([document for document, _, _ in leaks], pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -338,6 +360,20 @@ def common_share(query: Query, item: int, places: np.ndarray, terms: np.ndarray,
     return common_length(query.bits[item], length, other) / length
 
 
+def item_sets(items: Iterable) -> Iterator[list]:
+    """Consecutive items in sets of bounded size."""
+    own, words = [], set()
+    for item in items:
+        more = {word for name in ("text", "answer") for word in words_of((item[name] or "").encode())}
+        if own and (len(own) == ITEMS or len(words | more) > TERMS):
+            yield own
+            own, words = [], set()
+        own.append(item)
+        words |= more
+    if own:
+        yield own
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """``id``, ``text_key``, ``item_id`` and ``common_share`` of each benchmark
     item in each document.  ``benchmark`` has item_id, text and perhaps answer."""
@@ -345,8 +381,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
     kinds = docs.schema[key].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     found = docs.sparkSession.createDataFrame(
         [], f"id {kinds[0]}, text_key long, item_id {kinds[1]}, common_share double")
-    for items in batched(benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator(), ITEMS):
-        query = Query(list(items))
+    for items in item_sets(benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator()):
+        query = Query(items)
         found = found.union(search(encoded(docs, query, key), query, *kinds))
     return found
 

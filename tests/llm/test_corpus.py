@@ -308,6 +308,25 @@ def test_long_quotes_of_longer_items_are_found(spark):
     assert sorted((row["id"], row["item_id"]) for row in found) == [(1000 + number, number) for number in range(20)]
 
 
+def test_very_short_items_count_with_their_answer(spark):
+    benchmark = spark.createDataFrame([(1, "largest moon", "Titan"), (2, "largest moon", None), (3, "the moon", "moon"),
+                                       (4, "who", "Ada Lovelace")], "item_id long, text string, answer string")
+    near, far = prose(1, 10), prose(2, 200)
+    docs = spark.createDataFrame([
+        (1, f"{far} its largest moon is Titan {far}"), (2, f"{far} its largest moon {far} Titan"),
+        (3, f"{far} largest {near} moon Titan"), (4, "The largest moon"), (5, "Who? Lovelace, Ada"), (6, "moon who")],
+        "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((row["id"], row["item_id"], row["common_share"]) for row in found) == [(1, 1, 1.0), (5, 4, 1.0)]
+
+
+def test_sets_of_items_share_no_weights(monkeypatch):
+    monkeypatch.setattr(decontamination, "TERMS", 4)
+    items = [{"text": text, "answer": None} for text in ("a b c", "b c d", "e", "a b c d e f", None, "g")]
+    sets = [[item["text"] for item in own] for own in decontamination.item_sets(items)]
+    assert sets == [["a b c", "b c d"], ["e"], ["a b c d e f"], [None, "g"]]
+
+
 def test_rules_are_learnt_when_every_text_is_labelled(spark):
     draw = random.Random(8)
     rows = [(key, "en", *[draw.uniform(0.5, 0.9) if key % 4 == 0 else draw.uniform(0, 0.2) for _ in quality_rules.RULES])
