@@ -54,14 +54,17 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", shingle: int = SHINGLE) -> DataFrame:
-    """The documents' ids and fingerprints (as signed longs) in ``id`` and ``bits``."""
+    """The documents' ids, hashes of their texts and fingerprints (as signed longs)
+    in ``id``, ``text_key`` and ``bits``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = np.array([fingerprint(text, shingle) for text in raw_texts(piece.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(found.view(np.int64))], ["id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), piece.column("text_key"), pa.array(found.view(np.int64))], ["id", "text_key", "bits"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_batches(docs.select(F.col(key).alias("id"), "text"), run, f"id {kind}, bits long")
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    return map_batches(rows, run, f"id {kind}, text_key long, bits long")
 
 
 def covering_masks(radius: int = RADIUS) -> list[int]:
@@ -125,14 +128,16 @@ def components(edges: DataFrame, name: str = "links") -> DataFrame:
 
 
 def grouped(docs: DataFrame, key: str = "doc_id", shingle: int = SHINGLE) -> DataFrame:
-    """``id``, ``bits`` and ``component`` (the group's smallest id) of every document."""
+    """``id``, ``text_key`` and ``bits`` of every document, and the ``first`` of its
+    group: the smallest id and, where several texts share it, the smallest hash."""
     marked = written(fingerprints(docs, key, shingle), "fingerprints")
-    distinct = written(marked.groupBy("bits").agg(F.min("id").alias("least")), "distinct_fingerprints")
+    named = F.when(F.col("id").isNotNull(), F.struct("id", "text_key"))
+    distinct = written(marked.groupBy("bits").agg(F.min(named).alias("least")), "distinct_fingerprints")
     roots = components(links(distinct))
     rooted = distinct.join(roots, "bits", "left").select(
         "bits", "least", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    owners = written(rooted.join(smallest, "root").select("bits", "component"), "groups")
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    owners = written(rooted.join(smallest, "root").select("bits", "first"), "groups")
     return marked.join(owners, "bits")
 
 
@@ -140,18 +145,19 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = S
     """One row per document: its id, fingerprint in hexadecimal and group."""
     return grouped(docs, key, shingle).select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.col("component").alias("component_id"))
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = SHINGLE) -> DataFrame:
     """Keep one document of each group, that with the smallest id, with all its
-    columns.  Of repeated rows one stays; documents without an id stay."""
-    groups = grouped(docs, key, shingle)
-    extra = groups.where("id != component").select(F.col("id").alias(key)).distinct()
-    kept = docs.join(extra, key, "left_anti").select(docs.columns)
-    if groups.where("id is not null").groupBy("id").count().where("count > 1").isEmpty():
-        return kept  # no repeated rows, so the texts need no shuffle by id
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).union(kept.where(F.col(key).isNull()))
+    columns.  Of repeated rows one stays; documents without an id stay.  Different
+    texts under one id are documents of their own."""
+    groups = grouped(docs, key, shingle).where("id is not null")
+    extra = groups.where("id != first.id or text_key != first.text_key").select("id", "text_key").distinct()
+    kept = docs.join(extra, (docs[key] == extra["id"]) & (F.xxhash64(docs["text"]) == extra["text_key"]), "left_anti")
+    if groups.groupBy("id", "text_key").count().where("count > 1").isEmpty():
+        return kept  # no repeated rows, so the texts need no shuffle
+    return kept.where(F.col(key).isNotNull()).dropDuplicates([key, "text"]).union(kept.where(F.col(key).isNull()))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -106,6 +107,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    one, two, three = (prose(number, 80) for number in (1, 2, 3))
+    rows = [(1, one), (1, two), (1, two), (2, one), (3, three), (3, two), (None, one)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("id", F.lit("own"))
+    kept = near_duplicates.drop_near_duplicates(frame)
+    assert kept.columns == ["doc_id", "text", "id"]
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in kept.collect()) == sorted(
+        [(0, one), (1, one), (1, two), (3, three)])
+
+
+def test_fingerprints_equal_their_definition():
+    for text in ("a", "a b", "One two  three\tfour", prose(5, 90)):
+        words = text.lower().split()
+        runs = [" ".join(words[start:start + 3]) for start in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        bits = sum(1 << bit for bit in range(64) if 2 * sum(own >> bit & 1 for own in hashes) > len(hashes))
+        assert near_duplicates.fingerprint(text.encode()) == bits
+    assert near_duplicates.fingerprint(b" \n") == 0
+
+
 def test_masks_cover_every_pair_of_positions():
     masks = near_duplicates.covering_masks()
     assert all(any(not mask >> a & 1 and not mask >> b & 1 for mask in masks) for a in range(64) for b in range(64))
