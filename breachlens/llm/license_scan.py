@@ -8,11 +8,12 @@ is that ends at each word and occurs in a template.  Two results follow:
   match is at least as long as the phrase and ends with it.
 * Long matches are chained: per template, matches that follow each other in the
   document and in the template cover spans of it.  A document gets the label of
-  each template of which a chain covers at least half.
+  each template of which a chain covers at least half, and these ``spans``.
 
 ``score`` is the largest share of a template that a chain covers, and at least
 ``NAMED`` if a phrase only names the licence.  Null and empty texts have no
-words, labels or places, and score 0.
+words, labels or places, and score 0.  Repeated rows and licences that stand in a
+text several times are all reported; a text of any length is read once, whole.
 """
 
 from __future__ import annotations
@@ -153,33 +154,47 @@ class LicenseAutomaton:
                         found.append((number, at - size + 1))
         return found, matches
 
-    def coverage(self, matches: list[tuple[int, int, int]]) -> dict[str, float]:
-        """For each label, the largest share of a template that a chain of
-        matches covers.  A chain goes forward in the text and in the template and
-        skips at most a template's length of text."""
+    def chains(self, matches: list[tuple[int, int, int]]) -> list[dict]:
+        """Chains of matches with their label, first and last word in the text, and
+        the words and share of a template that they cover.  A chain goes forward in
+        the text and in the template and skips at most a template's length of text."""
         by_template: dict[int, list[tuple[int, int, int]]] = {}
         for state, matched, last in matches:
             for number, end in self.places[state]:
                 by_template.setdefault(number, []).append((last, end, matched))
-        best: dict[str, float] = {}
-        for number, spans in by_template.items():
+        found = []
+        for number, runs in by_template.items():
             label, words = self.templates[number]
-            chains: list[tuple[int, int, int]] = []  # last word in text, in template, words covered
-            most = 0
-            for last, end, matched in sorted(spans):
-                chains = [chain for chain in chains if last - chain[0] <= len(words) + matched]
-                covered = max([min(matched, end - before) + sum_ for text, before, sum_ in chains
-                               if before < end and text < last], default=0)
-                covered = max(covered, matched)
-                chains.append((last, end, covered))
-                most = max(most, covered)
-            best[label] = max(best.get(label, 0.0), most / len(words))
-        return best
+            open_: list[tuple[int, int, int, int]] = []  # last word in text, in template, words covered, first word
+            for last, end, matched in sorted(runs):
+                open_ = [chain for chain in open_ if last - chain[0] <= len(words) + matched]
+                covered, first = max([(min(matched, end - before) + sum_, begin) for text, before, sum_, begin in open_
+                                      if before < end and text < last], default=(0, 0))
+                covered, first = max((covered, first), (matched, last - matched + 1))
+                open_.append((last, end, covered, first))
+                found.append({"label": label, "first_word": first, "last_word": last, "words": covered,
+                              "share": covered / len(words)})
+        return found
+
+
+def covered_spans(chains: list[dict]) -> list[dict]:
+    """Stretches of text that hold enough of a template.  Of chains of one label
+    that overlap, the one that covers most words stays."""
+    spans: dict[str, list[dict]] = {}
+    for chain in sorted(chains, key=lambda own: (own["last_word"], own["first_word"])):
+        if chain["share"] < COVERED:
+            continue
+        own = spans.setdefault(chain["label"], [])
+        if not own or own[-1]["last_word"] < chain["first_word"]:
+            own.append(chain)
+        elif own[-1]["words"] < chain["words"]:
+            own[-1] = chain
+    return sorted((span for own in spans.values() for span in own), key=lambda own: (own["first_word"], own["label"]))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", templates: list[tuple[str, str]] | None = None,
                   phrases: dict[str, str] | None = None) -> DataFrame:
-    """Licence labels, places and score of every document."""
+    """Licence labels, places, spans and score of every document."""
     automaton = LicenseAutomaton(templates or TEMPLATES, phrases or PHRASES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +206,14 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", templates: list[tuple[st
 
     kind = docs.schema[key].dataType.simpleString()
     return map_batches(docs.select(key, "text"), run, f"`{key}` {kind}, n_words long, n_base long, first_word long, "
-                       "last_word long, base_labels string, labels string, score double")
+                       "last_word long, base_labels string, labels string, score double, spans array<struct<label:string, "
+                       "first_word:long, last_word:long, words:long, share:double>>")
 
 
 COLUMNS = [pa.field(name, pa.int64()) for name in ("n_words", "n_base", "first_word", "last_word")] + [
-    pa.field("base_labels", pa.string()), pa.field("labels", pa.string()), pa.field("score", pa.float64())]
+    pa.field("base_labels", pa.string()), pa.field("labels", pa.string()), pa.field("score", pa.float64()),
+    pa.field("spans", pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()),
+                                          ("words", pa.int64()), ("share", pa.float64())])))]
 
 
 def scan_texts(automaton: LicenseAutomaton, texts: list[bytes]) -> Iterator[dict]:
@@ -211,15 +229,16 @@ def scan_texts(automaton: LicenseAutomaton, texts: list[bytes]) -> Iterator[dict
     starts = np.split(np.flatnonzero(begins), np.searchsorted(np.flatnonzero(begins), ends[:-1]))
     for words, own, end in zip(split, starts, ends):
         found, matches = automaton.scan(words, (own - (end - len(words) - 1)).tolist())
-        covered = automaton.coverage(matches)
+        chains = automaton.chains(matches)
+        spans = covered_spans(chains)
         base = {automaton.phrases[number][0] for number, _ in found}
         at = [start for _, start in found]
         yield {"n_words": len(words), "n_base": len(found), "first_word": min(at, default=None),
                "last_word": max(at, default=None), "base_labels": ",".join(sorted(base)),
-               "labels": ",".join(sorted(base | {label for label, share in covered.items() if share >= COVERED})),
-               "score": max([NAMED * bool(base), *covered.values()])}
+               "labels": ",".join(sorted(base | {span["label"] for span in spans})),
+               "score": max([NAMED * bool(base), *(chain["share"] for chain in chains)]), "spans": spans}
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence labels and places of every document."""
-    return scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("spans")

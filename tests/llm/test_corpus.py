@@ -207,6 +207,19 @@ def test_phrases_and_chains(odd):
     assert license_scan.scan_licenses(odd).count() == len(ODD)
 
 
+def test_license_spans_show_where_a_template_stands(spark):
+    permission, gpl = (license_scan.TEMPLATES[number][1] for number in (0, 4))
+    size, other = (len(batches.words_of(text.encode())) for text in (permission, gpl))
+    changed = permission.replace("free of charge", "gratis")
+    text = f"{prose(1, 50)} {permission} {prose(2, 400)} {changed} {prose(3, 9)} {gpl}"
+    rows = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
+    found = {row["doc_id"]: [tuple(span) for span in row["spans"]] for row in rows.collect()}
+    second, third = 450 + size, 459 + 2 * size - 2
+    assert found == {2: [], 1: [
+        ("mit", 50, 49 + size, size, 1.0), ("mit", second, second + size - 3, size - 3, 1 - 3 / size),
+        ("gpl", third, third + other - 1, other, 1.0)]}
+
+
 # A made-up page with the parts that do not belong to an article.
 PAGE = """<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li><a href=/>Home</a></ul></nav>
 <div class="cookie-notice">We use cookies. <p>ok</div><article><h1>Title &amp; more</h1><p>First <a href="a>b">link</a>
