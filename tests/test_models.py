@@ -150,3 +150,45 @@ def test_cluster_laws(spark, small_dir):
     assert [c[0] for c in model.centres] == sorted(c[0] for c in model.centres)
     labels = jobs.assign_risk_profiles(spark, small_dir)
     assert labels.select("risk_profile_id", "risk_profile_name").distinct().count() == 4
+
+
+def test_monthly_profile_counts_add_up(spark, small_dir):
+    rows = jobs.profile_drift_by_month(spark, small_dir).collect()
+    months, profiles = {}, {}
+    for row in rows:
+        months.setdefault(row.month, []).append(row)
+        profiles[row.risk_profile_id] = profiles.get(row.risk_profile_id, 0) + row.incident_count
+        assert row.month.day == 1 and math.isclose(row.share, row.incident_count / row.month_incidents)
+    assert all(sorted(row.risk_profile_id for row in own) == [0, 1, 2, 3] for own in months.values())
+    assert all({sum(row.incident_count for row in own)} == {row.month_incidents for row in own} for own in months.values())
+    sizes = jobs.assign_risk_profiles(spark, small_dir).groupBy("risk_profile_id").count().collect()
+    assert {row.risk_profile_id: row["count"] for row in sizes} == profiles
+
+
+def test_profile_counts_are_compared_on_the_same_points(spark):
+    # Made-up incidents in three tight groups of 20, 30 and 40.
+    groups = [(1.0, 1_000, 5.0)] * 20 + [(60.0, 1_000_000, 30.0)] * 30 + [(90.0, 3_000, 70.0)] * 40
+    rows = [(number, loss + number % 5 / 50, users + number % 7, hours + number % 3 / 10)
+            for number, (loss, users, hours) in enumerate(groups)]
+    frame = spark.createDataFrame(rows, "incident_id long, financial_loss_million double, affected_users bigint, "
+                                  "resolution_time_hours double")
+    found = {k: own for k, *own in clustering.compare_profile_counts(frame, ks=(2, 3, 4))}
+    assert max(found, key=lambda k: found[k][1]) == 3 and found[3][2] == 20
+    assert found[2][0] > found[3][0] >= found[4][0] > 0
+
+
+def test_forest_settings_are_compared_on_the_same_folds(spark, small_dir, trained):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import RandomForestRegressor
+    frame = Warehouse.of(spark, small_dir).training_frame()
+    found = resolution.tune_forest_cv(trained.pipeline, frame, trees=(2, 5), depths=(1, 3), parallelism=2)
+    assert [own[:2] for own in found] == [(2, 1), (2, 3), (5, 1), (5, 3)]
+    rows = PipelineModel(stages=trained.pipeline.stages[:-1]).transform(frame.where("split = 'train'")).withColumn(
+        "fold", resolution.fold_column())
+    errors = []
+    for fold in range(3):
+        forest = RandomForestRegressor(featuresCol="features", labelCol=resolution.LABEL, featureSubsetStrategy="all",
+                                       numTrees=5, maxDepth=3, seed=42).fit(rows.where(F.col("fold") != fold))
+        gap = F.col("prediction") - F.col(resolution.LABEL)
+        errors.append(forest.transform(rows.where(F.col("fold") == fold)).agg(F.sqrt(F.avg(gap * gap))).first()[0])
+    assert math.isclose(found[3][2], sum(errors) / 3, rel_tol=1e-6)
