@@ -9,7 +9,8 @@ fits, the encoder steps back and shortens the one before.  Each position is
 given up at most once, so the work grows linearly with the text.
 
 Encoding and decoding agree with the tokenizer file's own library, including
-special tokens that occur in a text.  A null text counts as an empty one.
+special tokens that occur in a text.  A null text counts as an empty one.  Repeated
+rows are each encoded, and texts of any length are encoded whole.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ large the bucket, and loses no link.
 
 Null and empty texts have fingerprint zero, linked like any other.  Copies are
 reduced to one row per fingerprint before the search.  Rows without an id take
-part; a group of only such rows has a null id.
+part; a group of only such rows has a null id.  Texts of any length are read whole.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ best are boosted the same way.  Scoring looks up a text's bins and adds.
 The model learns from at most ``SAMPLE`` labelled documents, those with the
 smallest hashes of their ids; it is a few kilobytes, whatever the corpus.  A null
 text counts as empty, and every text gets a score.  With labels of one kind only,
-or none, all texts get the share of good labels (0.5 if there are none).
+or none, all texts get the share of good labels (0.5 if there are none).  Repeated
+rows score alike, and texts of any length are measured whole.
 """
 
 from __future__ import annotations

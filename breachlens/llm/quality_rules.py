@@ -5,17 +5,18 @@ stuttered words, capitals).  Four of these shares are rules: a text fails a
 rule if its share exceeds the cutoff of its stratum (its language).  Cutoffs
 come from labelled texts.  For each stratum, one chain of ever stricter joint
 cutoffs for all rules is laid out from its bad and unlabelled texts, and tested on
-the good ones (where good texts outnumber the unlabelled ones, a part of them, told by a
-hash of the id, helps to lay out the chain and takes no part in the test): a step is certified while the exact (Clopper-Pearson) upper bound of
-its false-rejection rate stays within ``max_false_rejection``.  A chain stops at its
-first failure, so only the number of strata needs correcting for, which a Bonferroni
-share of ``error`` does.  With probability 1 - ``error``, no stratum loses more than
+the good ones.  Where good texts outnumber the unlabelled ones, a part of them, told
+by a hash of the id, helps to lay out the chain and takes no part in the test.  A step
+is certified while the exact (Clopper-Pearson) upper bound of its false-rejection rate
+stays within ``max_false_rejection``.  A chain stops at its first failure, so only the
+number of strata needs correcting for, which a Bonferroni share of ``error`` does.  With probability 1 - ``error``, no stratum loses more than
 ``max_false_rejection`` of its good texts to the learnt rules.  Among certified steps
 the one that best separates bad from good texts is taken; a stratum with too few good
 texts to certify anything (under 217 with four strata) is judged by the fixed rules alone.
 
 Null texts have no words.  Rows with a null language form a stratum of their
-own.  Repeated rows are judged alike.  An empty table gives an empty result.
+own.  Repeated rows are judged alike, and texts of any length are measured whole.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -11,6 +11,8 @@ for the batches that follow.
 Words are split at white space and start with the mark for a blank.  A character
 outside the vocabulary counts as one piece per UTF-8 byte.  Of equally good
 segmentations the one with fewer pieces counts.  Null and empty texts have none.
+Repeated rows are each counted.  Texts of any length are counted whole, in time that
+grows with their distinct words.
 """
 
 from __future__ import annotations

@@ -7,10 +7,12 @@ import collections
 import math
 import os
 import random
+import re
 import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -296,6 +298,38 @@ def test_segmentation_is_the_best():
     assert token_counts.segment_words({"abc", "ab", "abq", ""}, scores) == {
         "": (0.0, 0), "ab": (-1.5, 1), "abc": (-2.2, 2), "abq": (-1.5 - 14.0, 2)}
 
+    def every_way(word):
+        if not word:
+            yield 0.0, 0
+        for end in range(1, len(word) + 1):
+            if word[:end] in scores:
+                yield from ((scores[word[:end]] + score, count + 1) for score, count in every_way(word[end:]))
+
+    draw = random.Random(9)
+    scores = {"".join(draw.choices("abc", k=size)): -draw.uniform(1, 9) for size in (2, 2, 3, 3, 4, 5) for _ in range(3)}
+    scores |= {letter: -draw.uniform(5, 9) for letter in "abc"}
+    words = {"".join(draw.choices("abc", k=draw.randrange(1, 11))) for _ in range(200)}
+    found = token_counts.segment_words(words, scores)
+    for word in words:
+        score, count = max(every_way(word))
+        assert found[word] == (pytest.approx(score), count)
+
+
+def test_counts_of_quality_rules_equal_their_definition():
+    draw = random.Random(10)
+    texts = [None, "", "\n \n", "é# a|b\n\u00a0x\n", "one two " * 40, prose(1, 7)]
+    texts += ["".join(draw.choice(["a", "b", "ü$"]) + draw.choice(" \n\t") for _ in range(draw.randrange(60))) for _ in range(200)]
+    found = quality_rules.measure_texts(pa.array(texts, pa.string()))
+    for place, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = collections.Counter(tuple(words[start:start + 8]) for start in range(len(words) - 7))
+        repeated = {start + offset for start in range(len(words) - 7) if windows[tuple(words[start:start + 8])] > 1
+                    for offset in range(8)}
+        wanted = {"n_words": len(words), "word_chars": sum(map(len, words)), "n_repeat_words": len(repeated),
+                  "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")), "n_dup_lines": len(lines) - len(set(lines))}
+        assert {name: found[name][place] for name in wanted} == wanted
+
 
 def test_paraphrased_benchmark_items_are_found(spark):
     items = [(number, prose(100 + number, 30)) for number in range(20)] + [(90, None), (91, "too short")]
@@ -412,4 +446,11 @@ def test_empty_tables(spark, odd, labels):
     assert language_model.score_texts(marked).count() == 0
     assert near_duplicates.group_near_duplicates(none).count() == 0
     assert quality_rules.apply_quality_rules(none, labels).count() == 0
+    assert quality_rules.keep_good_documents(none, labels).count() == 0
     assert token_counts.count_tokens(none, {"a": -1.0}).count() == 0
+    assert quality_classifier.keep_likely_good(none, labels).count() == 0
+    assert license_scan.scan_licenses(none).count() == 0
+    assert byte_pairs.digest_documents(none, byte_pairs.read_definition()).count() == 0
+    assert near_duplicates.drop_near_duplicates(none).count() == 0
+    pages = none.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), F.col("text").alias("html"))
+    assert main_text.extract_main_text(pages).count() == 0
