@@ -61,6 +61,9 @@ RANK = 96
 #: more is a set of its own.
 TERMS = 1 << 15
 RARE = 4
+#: Words in up to so many documents, or one in a thousand, are equally rare.  Else the
+#: very words that a paraphrase leaves out would be the rarest, and be missed in it.
+FEW = 8
 #: Words in more than about a seventh of the documents (e to this power) carry no
 #: weight in the vectors, unless they are among the rarest of an item.
 TELLING = 2.0
@@ -92,7 +95,8 @@ class Query:
     def weigh(self, documents: int, holding: np.ndarray) -> None:
         """Weights by how few documents hold a word; the rarest words stand in for a missing answer."""
         rarity = np.log((documents + 1) / (holding + 1)) + 1e-3
-        rarest = [sorted(set(own.tolist()), key=lambda term: (-rarity[term], term))[:RARE] for own in self.items]
+        rank = np.maximum(holding, max(FEW, documents // 1000))
+        rarest = [sorted(set(own.tolist()), key=lambda term: (rank[term], term))[:RARE] for own in self.items]
         self.answers = [own or set(terms) for own, terms in zip(self.answers, rarest)]
         telling = rarity >= TELLING
         telling[[term for terms in rarest for term in terms]] = True

@@ -346,6 +346,24 @@ def test_paraphrased_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(frame.where("false"), benchmark).count() == 0
 
 
+def test_nine_of_ten_loose_paraphrases_are_found(spark):
+    # Of each item, made up of rare words, a tenth is left out and a tenth changed.
+    draw = random.Random(11)
+
+    def rare(length):
+        return [draw.choice(WORDS) + str(draw.randrange(3000)) for _ in range(length)]
+
+    items = {number: rare(40) for number in range(200)}
+    docs = [(number, " ".join(rare(60) + [
+        own if chance < 0.9 else "changed" for own, chance in ((own, draw.random()) for own in words) if draw.random() < 0.9
+    ] + rare(90))) for number, words in items.items()] + [(1000 + number, " ".join(rare(200))) for number in range(200)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(number, " ".join(own)) for number, own in items.items()], "item_id long, text string"))
+    pairs = {(row["id"], row["item_id"]) for row in found.collect()}
+    assert all(one == other for one, other in pairs) and len(pairs) >= 180
+
+
 def test_short_benchmark_items_are_found_among_many(spark, data_root):
     rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text").collect()
     split = [batches.words_of((row["text"] or "").encode()) for row in rows]
