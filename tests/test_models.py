@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,20 @@ def test_profile_counts_are_compared_on_the_same_points(spark):
     assert found[2][0] > found[3][0] >= found[4][0] > 0
 
 
+def test_clusterings_that_move_together_end_where_each_would_alone(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    # Made-up points in four uneven groups.
+    points = spark.range(400).selectExpr("(id % 4) * 3 + sin(id) as loss", "(id % 2) * 5 + cos(id * 7) as users",
+                                         "sin(id * 3) as hours").persist()
+    vectors = VectorAssembler(inputCols=clustering.COORDINATES, outputCol="features").transform(points).persist()
+    first = {k: KMeans(k=k, seed=42, maxIter=1).fit(vectors).clusterCenters() for k in (2, 4, 5)}
+    together = clustering.settle_together(points, {k: np.array(own) for k, own in first.items()})
+    for k in first:
+        alone = KMeans(k=k, seed=42, maxIter=100).fit(vectors).clusterCenters()
+        assert np.allclose(together[k], alone, atol=1e-3)
+
+
 def test_forest_settings_are_compared_on_the_same_folds(spark, small_dir, trained):
     from pyspark.ml import PipelineModel
     from pyspark.ml.regression import RandomForestRegressor
