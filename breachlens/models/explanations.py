@@ -1,4 +1,5 @@
-"""How many hours each input adds to a predicted resolution time.
+"""How many hours each input adds to a predicted resolution time, and how much each
+selected feature matters to the forest.
 
 In each tree a record passes from the root to a leaf.  Every node on the way has its
 own prediction, the mean label of the training rows that reached it.  The step from one
@@ -11,16 +12,17 @@ The forest's nodes are read from the saved model.  There are at most trees times
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.models.resolution import TrainedModel, candidate_feature_names, selected_indices
+from breachlens.models.resolution import TrainedModel, feature_name, forest_inputs
 from breachlens.schemas import FEATURE_COLUMNS
 from breachlens.session import ship_package
 
@@ -35,9 +37,11 @@ class Forest:
         self.left, self.right = (np.array([places.get((row["treeID"], row[side]), place)
                                            for place, row in enumerate(nodes)]) for side in ("leftChild", "rightChild"))
         self.feature = np.array([max(row["featureIndex"], 0) for row in nodes])
-        # an encoded category is tested for being one value, a number for being no greater
-        self.limit = np.array([row["limits"][0] if row["limits"] else 0.0 for row in nodes])
-        self.encoded = np.array([row["numCategories"] > 0 for row in nodes])
+        # a group of category values is tested for being one of some, a number for being no greater
+        self.grouped = np.array([row["numCategories"] > 0 for row in nodes])
+        self.limit = np.array([row["limits"][0] if row["limits"] and row["numCategories"] <= 0 else 0.0 for row in nodes])
+        self.members = np.array([sum(1 << int(value) for value in row["limits"]) if row["numCategories"] > 0 else 0
+                                 for row in nodes], dtype=np.int64)
         self.fields = fields
         self.baseline = float(self.values[self.roots].mean())
 
@@ -48,22 +52,49 @@ class Forest:
             at = np.full(len(rows), root)
             while (self.left[at] != at).any():
                 tested = self.feature[at]
-                value, limit = rows[number, tested], self.limit[at]
-                onward = np.where(np.where(self.encoded[at], value == limit, value <= limit), self.left[at], self.right[at])
+                value, grouped = rows[number, tested], self.grouped[at]
+                is_member = self.members[at] >> np.where(grouped, value, 0).astype(np.int64) & 1 == 1
+                onward = np.where(np.where(grouped, is_member, value <= self.limit[at]), self.left[at], self.right[at])
                 total[number, self.fields[tested]] += self.values[onward] - self.values[at]
                 at = onward
         return total / len(self.roots)
 
 
-def read_forest(trained: TrainedModel, frame: DataFrame) -> Forest:
-    nodes = frame.sparkSession.read.parquet(f"{trained.artifact_dir}/pipeline/stages/*_RandomForestRegressor_*/data")
+def read_nodes(spark: SparkSession, trained: TrainedModel) -> list[Row]:
+    nodes = spark.read.parquet(f"{trained.artifact_dir}/pipeline/stages/*_RandomForestRegressor_*/data")
     split = F.col("nodeData.split")
-    rows = nodes.select("treeID", *[f"nodeData.{name}" for name in ("id", "prediction", "leftChild", "rightChild")],
-                        split["featureIndex"].alias("featureIndex"), split["numCategories"].alias("numCategories"),
-                        split["leftCategoriesOrThreshold"].alias("limits")).collect()
-    names = candidate_feature_names(trained.pipeline)
-    fields = [FEATURE_COLUMNS.index(names[chosen].split("=")[0]) for chosen in selected_indices(trained.pipeline)]
-    return Forest(rows, np.array(fields))
+    return nodes.select("treeID", *[f"nodeData.{name}" for name in (
+        "id", "prediction", "gain", "rawCount", "leftChild", "rightChild")],
+        split["featureIndex"].alias("featureIndex"), split["numCategories"].alias("numCategories"),
+        split["leftCategoriesOrThreshold"].alias("limits")).collect()
+
+
+def feature_importance(spark: SparkSession, trained: TrainedModel) -> list[tuple[str, float]]:
+    """Share of each selected feature in what the splits gain, each tree counting alike.
+    A split that asks for several values of a category counts for them in equal parts."""
+    inputs = forest_inputs(trained.pipeline)
+    names = [[feature_name(field, value) for value in values or [None]] for field, values in inputs]
+    trees = defaultdict(Counter)
+    for node in read_nodes(spark, trained):
+        if node["leftChild"] < 0:
+            continue
+        asked = names[node["featureIndex"]]
+        if node["numCategories"] > 0:
+            left = {int(value) for value in node["limits"]}
+            # the side without the place for all other values has the values asked for
+            asked = [name for place, name in enumerate(asked) if (place in left) == (len(asked) not in left)]
+        for name in asked:
+            trees[node["treeID"]][name] += node["gain"] * node["rawCount"] / len(asked)
+    total = dict.fromkeys((name for own in names for name in own), 0.0)
+    for gains in trees.values():
+        for name, gain in gains.items():
+            total[name] += gain / gains.total() / len(trees)
+    return list(total.items())
+
+
+def read_forest(trained: TrainedModel, frame: DataFrame) -> Forest:
+    fields = [FEATURE_COLUMNS.index(field) for field, _ in forest_inputs(trained.pipeline)]
+    return Forest(read_nodes(frame.sparkSession, trained), np.array(fields))
 
 
 def explain_predictions(trained: TrainedModel, features: DataFrame, key: str = "request_id") -> DataFrame:

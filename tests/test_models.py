@@ -74,6 +74,19 @@ def test_importances_and_selection(spark, small_dir):
     assert abs(len(chosen) - 0.6 * len(sel)) <= 1
 
 
+def test_the_forest_reads_category_values_in_groups(spark, small_dir, trained):
+    inputs = resolution.forest_inputs(trained.pipeline)
+    chosen = {name for name, selected in resolution.select_features_table(trained.pipeline) if selected}
+    read = [f"{field}={value}" for field, values in inputs for value in values] + [own for own, values in inputs if not values]
+    assert sorted(read) == sorted(chosen)
+    assert len(inputs) <= len(chosen) / 31 + 10  # six categories and four numbers
+    assert forest_width(trained.pipeline) == len(inputs)
+
+
+def forest_width(pipeline):
+    return resolution.forest_of(pipeline).numFeatures
+
+
 def test_ranges_hold_nine_of_ten(spark, data_root):
     import os
     folder = os.path.join(data_root, "sf0.001")
