@@ -60,23 +60,22 @@ def uniform_draw(key: str, seed: int):
 def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float = 0.01, seed: int = 42,
                       buckets: int = 4096) -> DataFrame:
     """Exactly ceil(fraction * n) rows of each stratum of n rows, each with equal chance."""
-    drawn = df.withColumn("_u", uniform_draw(key, seed))
-    sizes = drawn.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("bigint"))
-    bucketed = drawn.join(sizes, stratum, "inner").withColumn(
+    bucketed = df.withColumn("_u", uniform_draw(key, seed)).withColumn(
         "_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
-    histogram = bucketed.groupBy(stratum, "_k", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = histogram.withColumn("_through", F.sum("_c").over(upto)).withColumn(
-        "_before", F.col("_through") - F.col("_c"))
+    histogram = bucketed.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    own = Window.partitionBy(stratum)
+    upto = own.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = histogram.withColumn("_k", F.ceil(F.sum("_c").over(own) * F.lit(fraction)).cast("bigint")).withColumn(
+        "_through", F.sum("_c").over(upto)).withColumn("_before", F.col("_through") - F.col("_c"))
     cut = cumulative.where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k"))).select(
         stratum, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_take"))
-    with_cut = bucketed.join(cut, stratum, "inner")
+    # one row per stratum goes to every task, so that a large stratum is never gathered in one
+    with_cut = bucketed.join(F.broadcast(cut), stratum, "inner")
     below = with_cut.where(F.col("_b") < F.col("_cut"))
     edge = with_cut.where(F.col("_b") == F.col("_cut"))
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy("_u", key))
     edge_taken = edge.withColumn("_r", rank).where(F.col("_r") <= F.col("_take")).drop("_r")
-    return below.unionByName(edge_taken).drop("_u", "_n", "_k", "_b", "_cut", "_take")
+    return below.unionByName(edge_taken).drop("_u", "_b", "_cut", "_take")
 
 
 def stratified_incident_sample(cleaned: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -40,6 +40,13 @@ def test_sample_takes_one_in_a_hundred_of_each_attack(spark):
     assert {row["incident_id"] for row in again} == {row["incident_id"] for row in sample}
 
 
+def test_sampling_never_gathers_a_stratum(spark):
+    table = spark.range(1000).selectExpr("id", "'DDoS' as kind")
+    plan = approx.stratified_sample(table, "kind", "id")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert plan.count("HashAggregate") == 4  # a histogram by drawn buckets for each half of the sample
+
+
 def test_requests_get_the_profile_nearest_by_loss_and_users(spark):
     model = ProfileModel([0.0, 0.0, 0.0], [1.0, 1.0, 1.0], [[0.0, 0.0, 99.0], [3.0, 5.0, 0.0]])
     records = spark.createDataFrame([(1, 0.5, 2), (2, math.expm1(3), 200), (3, 0.0, 0)],
