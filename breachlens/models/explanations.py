@@ -37,7 +37,7 @@ class Forest:
         self.left, self.right = (np.array([places.get((row["treeID"], row[side]), place)
                                            for place, row in enumerate(nodes)]) for side in ("leftChild", "rightChild"))
         self.feature = np.array([max(row["featureIndex"], 0) for row in nodes])
-        # a group of category values is tested for being one of some, a number for being no greater
+        # a digit of a category's number is tested for being one of some, a number for being no greater
         self.grouped = np.array([row["numCategories"] > 0 for row in nodes])
         self.limit = np.array([row["limits"][0] if row["limits"] and row["numCategories"] <= 0 else 0.0 for row in nodes])
         self.members = np.array([sum(1 << int(value) for value in row["limits"]) if row["numCategories"] > 0 else 0
@@ -72,8 +72,8 @@ def read_nodes(spark: SparkSession, trained: TrainedModel) -> list[Row]:
 def feature_importance(spark: SparkSession, trained: TrainedModel) -> list[tuple[str, float]]:
     """Share of each selected feature in what the splits gain, each tree counting alike.
     A split that asks for several values of a category counts for them in equal parts."""
-    inputs = forest_inputs(trained.pipeline)
-    names = [[feature_name(field, value) for value in values or [None]] for field, values in inputs]
+    names = [{feature_name(field, value): digit for value, digit in (values or {None: 0}).items()}
+             for field, values in forest_inputs(trained.pipeline)]
     trees = defaultdict(Counter)
     for node in read_nodes(spark, trained):
         if node["leftChild"] < 0:
@@ -81,8 +81,8 @@ def feature_importance(spark: SparkSession, trained: TrainedModel) -> list[tuple
         asked = names[node["featureIndex"]]
         if node["numCategories"] > 0:
             left = {int(value) for value in node["limits"]}
-            # the side without the place for all other values has the values asked for
-            asked = [name for place, name in enumerate(asked) if (place in left) == (len(asked) not in left)]
+            # values that were not selected have the digit 0, so the other side has the values asked for
+            asked = [name for name, digit in asked.items() if (digit in left) != (0 in left)]
         for name in asked:
             trees[node["treeID"]][name] += node["gain"] * node["rawCount"] / len(asked)
     total = dict.fromkeys((name for own in names for name in own), 0.0)

@@ -11,6 +11,7 @@ from breachlens.models.store import ModelNotFoundError, PipelineMissingError, lo
 from breachlens.operators.requests import build_request_features
 from breachlens.plans import jobs
 from breachlens.plans.warehouse import Warehouse
+from breachlens.schemas import CATEGORY_FIELDS, NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,34 @@ def test_the_forest_reads_category_values_in_groups(spark, small_dir, trained):
     assert forest_width(trained.pipeline) == len(inputs)
 
 
+def test_the_forest_reads_few_numbers_however_many_values_a_category_has(spark):
+    # Made-up incidents: 1,500 countries of two incidents each, whose hours follow from the country.
+    rows = spark.range(3000).selectExpr(
+        "id AS incident_id", "concat('Country ', id % 1500) AS country", *[f"'same' AS {c}" for c in CATEGORY_FIELDS[1:]],
+        *[f"CAST(id AS DOUBLE) AS {c}" for c in NUMERIC_FEATURES], "CAST(id % 1500 AS DOUBLE) AS resolution_time_hours")
+    model = resolution.build_pipeline(resolution.ForestParams(num_trees=2, max_depth=2)).fit(rows)
+    inputs = [values for field, values in resolution.forest_inputs(model) if field == "country"]
+    chosen = {value for (field, value), selected in zip(resolution.candidate_features(model), (
+        own[1] for own in resolution.select_features_table(model))) if field == "country" and selected}
+    assert len(chosen) > 800 and len(inputs) == 2 and forest_width(model) <= 12
+    numbers = {value: tuple(digits[value] for digits in inputs) for value in chosen}
+    assert len(set(numbers.values())) == len(chosen) and (0, 0) not in numbers.values()
+    for row in model.transform(rows.limit(200)).select("country", "features").collect():
+        assert tuple(row.features.toArray()[:2]) == numbers.get(row.country, (0, 0))
+
+
+def test_features_are_ranked_as_by_an_f_test(spark, small_dir, trained):
+    from pyspark.ml.stat import FValueTest
+    rows = Warehouse.of(spark, small_dir).training_frame().where("split = 'train'")
+    encoded = trained.pipeline.transform(rows).select("candidate_features", resolution.LABEL)
+    tested = FValueTest.test(encoded, "candidate_features", resolution.LABEL).first()
+    found = resolution.relevance(rows)
+    ours = [found[own][0] for own in resolution.candidate_features(trained.pipeline)]
+    assert np.allclose(ours, [f / (f + free) for f, free in zip(tested.fValues, tested.degreesOfFreedom)], atol=1e-9)
+    least = min(ours[i] for i in resolution.selected_indices(trained.pipeline))
+    assert sum(own > least + 1e-12 for own in ours) < len(resolution.selected_indices(trained.pipeline))
+
+
 def forest_width(pipeline):
     return resolution.forest_of(pipeline).numFeatures
 
