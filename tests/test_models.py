@@ -100,16 +100,14 @@ def test_the_forest_reads_few_numbers_however_many_values_a_category_has(spark):
         assert tuple(row.features.toArray()[:2]) == numbers.get(row.country, (0, 0))
 
 
-def test_features_are_ranked_as_by_an_f_test(spark, small_dir, trained):
-    from pyspark.ml.stat import FValueTest
+def test_features_are_chosen_as_by_an_f_test(spark, small_dir, trained):
+    from pyspark.ml.feature import UnivariateFeatureSelector
     rows = Warehouse.of(spark, small_dir).training_frame().where("split = 'train'")
     encoded = trained.pipeline.transform(rows).select("candidate_features", resolution.LABEL)
-    tested = FValueTest.test(encoded, "candidate_features", resolution.LABEL).first()
-    found = resolution.relevance(rows)
-    ours = [found[own][0] for own in resolution.candidate_features(trained.pipeline)]
-    assert np.allclose(ours, [f / (f + free) for f, free in zip(tested.fValues, tested.degreesOfFreedom)], atol=1e-9)
-    least = min(ours[i] for i in resolution.selected_indices(trained.pipeline))
-    assert sum(own > least + 1e-12 for own in ours) < len(resolution.selected_indices(trained.pipeline))
+    selector = UnivariateFeatureSelector(featuresCol="candidate_features", labelCol=resolution.LABEL,
+                                         selectionMode="percentile").setSelectionThreshold(0.6)
+    tested = selector.setFeatureType("continuous").setLabelType("continuous").fit(encoded)
+    assert sorted(tested.selectedFeatures) == resolution.selected_indices(trained.pipeline)
 
 
 def forest_width(pipeline):
