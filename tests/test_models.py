@@ -100,6 +100,26 @@ def test_the_forest_reads_few_numbers_however_many_values_a_category_has(spark):
         assert tuple(row.features.toArray()[:2]) == numbers.get(row.country, (0, 0))
 
 
+def test_the_forest_gets_its_rows_leaf_by_leaf(spark, small_dir, trained, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressor
+    given, fit = [], RandomForestRegressor._fit
+
+    def recorded(self, rows):
+        given.extend(rows.select("incident_id", "features").withColumn("part", F.spark_partition_id()).collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", recorded)
+    rows = Warehouse.of(spark, small_dir).training_frame().where("split = 'train'").repartition(3)
+    model = resolution.build_pipeline(resolution.ForestParams(num_trees=1, max_depth=1)).fit(rows)
+    assert sorted(row.incident_id for row in given) == sorted(row.incident_id for row in rows.collect())
+    split = resolution.forest_of(model).trees[0]
+    sides = [(row.part, split.predict(row.features)) for row in given]
+    # a tree of one split has two leaves, so the side changes at most once in each part, but for
+    # the rows that the forest's own tree, grown on a random draw of them, puts elsewhere
+    changes = sum(a[0] == b[0] and a[1] != b[1] for a, b in zip(sides, sides[1:]))
+    assert len({part for part, _ in sides}) == 3 and changes < len(sides) / 20
+
+
 def test_features_are_chosen_as_by_an_f_test(spark, small_dir, trained):
     from pyspark.ml.feature import UnivariateFeatureSelector
     rows = Warehouse.of(spark, small_dir).training_frame().where("split = 'train'")
