@@ -120,6 +120,13 @@ def test_the_forest_gets_its_rows_leaf_by_leaf(spark, small_dir, trained, monkey
     assert len({part for part, _ in sides}) == 3 and changes < len(sides) / 20
 
 
+def test_training_rows_fill_every_round_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts, dealt in ((1, cores), (cores, cores), (cores + 1, 2 * cores)):
+        rows = spark.range(0, 1000, 1, parts).withColumnRenamed("id", "incident_id")
+        assert resolution.spread(rows).rdd.getNumPartitions() == dealt
+
+
 def test_features_are_chosen_as_by_an_f_test(spark, small_dir, trained):
     from pyspark.ml.feature import UnivariateFeatureSelector
     rows = Warehouse.of(spark, small_dir).training_frame().where("split = 'train'")
