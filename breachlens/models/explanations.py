@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.models.resolution import TrainedModel, feature_name, forest_inputs
+from breachlens.models.resolution import TrainedModel, feature_name, forest_inputs, forest_reading
 from breachlens.schemas import FEATURE_COLUMNS
 from breachlens.session import ship_package
 
@@ -101,7 +100,7 @@ def explain_predictions(trained: TrainedModel, features: DataFrame, key: str = "
     """One row per record and feature with the hours it adds to or takes from the prediction."""
     ship_package(features.sparkSession)
     forest = features.sparkSession.sparkContext.broadcast(read_forest(trained, features))
-    encoded = PipelineModel(stages=trained.pipeline.stages[:-1]).transform(features)
+    encoded = forest_reading(trained.pipeline).transform(features)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

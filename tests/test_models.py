@@ -84,6 +84,11 @@ def test_the_forest_reads_category_values_in_groups(spark, small_dir, trained):
     assert forest_width(trained.pipeline) == len(inputs)
 
 
+def test_scoring_plans_only_what_the_forest_reads(spark, small_dir, trained):
+    scored = resolution.score(trained.pipeline, Warehouse.of(spark, small_dir).training_frame())
+    assert "candidate_features" not in scored._jdf.queryExecution().analyzed().toString()
+
+
 def test_the_forest_reads_few_numbers_however_many_values_a_category_has(spark):
     # Made-up incidents: 1,500 countries of two incidents each, whose hours follow from the country.
     rows = spark.range(3000).selectExpr(
