@@ -279,3 +279,26 @@ def test_forest_settings_are_compared_on_the_same_folds(spark, small_dir, traine
         gap = F.col("prediction") - F.col(resolution.LABEL)
         errors.append(forest.transform(rows.where(F.col("fold") == fold)).agg(F.sqrt(F.avg(gap * gap))).first()[0])
     assert math.isclose(found[3][2], sum(errors) / 3, rel_tol=1e-6)
+
+
+def test_one_forest_for_each_fold_holds_the_smaller_ones(spark, small_dir, trained, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressor
+    fitted, fit = [], RandomForestRegressor._fit
+
+    def recorded(self, rows):
+        fitted.append((fit(self, rows), rows))
+        return fitted[-1][0]
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", recorded)
+    frame = Warehouse.of(spark, small_dir).training_frame()
+    found = resolution.tune_forest_cv(trained.pipeline, frame, trees=(3, 6), depths=(2, 5), parallelism=1)
+    assert len(fitted) == 3
+    rows = resolution.forest_reading(trained.pipeline).transform(frame.where("split = 'train'")).withColumn(
+        "fold", resolution.fold_column())
+    errors = []
+    for fold, (_, earlier) in enumerate(fitted):
+        shallow = fit(RandomForestRegressor(featuresCol="features", labelCol=resolution.LABEL, numTrees=6, maxDepth=2,
+                                            featureSubsetStrategy="all", seed=42), earlier)
+        gap = F.col("prediction") - F.col(resolution.LABEL)
+        errors.append(shallow.transform(rows.where(F.col("fold") == fold)).agg(F.sqrt(F.avg(gap * gap))).first()[0])
+    assert found[2][:2] == (6, 2) and math.isclose(found[2][2], sum(errors) / 3, rel_tol=1e-6)
